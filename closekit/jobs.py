@@ -1,67 +1,200 @@
 """Ready-to-run jobs over a folder of close tables.
 
 Each function takes a ``SparkSession`` and the folder holding the tables
-(``packages``, ``scopes``, ``scope_labels``, ``account_map``, ``ledger``,
-``source_files`` as ``<name>.parquet``) and returns the job's result as a
-DataFrame. The close's parameters are those of the 2020 close run:
-reporting year 2020, last month 12, January zeroed.
+(``packages``, ``scopes``, ``scope_labels``, ``account_map``, ``ledger`` and
+``source_files``, each as ``<name>.parquet``) and returns the job's result as
+a DataFrame. The parameters are those of the 2020 close: reporting year
+2020, last month 12, January zeroed. The single-operator jobs apply one step
+of the close to the tables, so that each step can be run and checked alone.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from closekit.plans import checks, close
+from closekit.functions.amounts import MONEY_SQL, round_cents_sql
+from closekit.functions.codes import clean_partner_code_sql, default_partner_sql
+from closekit.functions.dates import period_start_sql
+from closekit.operators import dimensions as dims
+from closekit.operators import ledger as led
+from closekit.operators import movements as mv
+from closekit.operators import packages as pkg
+from closekit.operators.residual import third_party_residual as _residual
+from closekit.plans import checks, close, controls, reports
+from closekit.schemas import CLOSE_KEY, LEDGER_COLUMNS, SCOPE_ATTRIBUTES
 from closekit.sources import tables as src
 
 YEAR = close.DEFAULT_YEAR
 LAST_MONTH = 12
+ZEROED_PERIOD = date(YEAR, 1, 1)
+CUTOFF_EXAMPLE_MONTHS = 6
+
+
+# --- inputs ---------------------------------------------------------------
+
+_TABLES: dict[tuple[SparkSession, str, str], DataFrame] = {}
+
+
+def _raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The table as read, shared by the jobs of one session.
+
+    A DataFrame holds only the plan and the file listing, so reusing it saves
+    listing and footer reads; the tables of a folder are inputs a job never
+    changes.
+    """
+    key = (spark, folder.rstrip("/"), name)
+    if key not in _TABLES:
+        _TABLES[key] = src.read_table(spark, folder, name)
+    return _TABLES[key]
+
+
+def scan_packages(spark: SparkSession, folder: str) -> DataFrame:
+    """Package lines with month, empty tokens as null and exact amounts."""
+    return src.scan_packages(_raw(spark, folder, "packages"))
 
 
-def _packages(spark: SparkSession, folder: str) -> DataFrame:
-    return src.scan_packages(src.read_table(spark, folder, "packages"))
+def scan_scopes(spark: SparkSession, folder: str) -> DataFrame:
+    """Scope lines with their month, in sheet order."""
+    return src.scan_scopes(_raw(spark, folder, "scopes"))
 
 
-def _scopes(spark: SparkSession, folder: str) -> DataFrame:
-    return src.scan_scopes(src.read_table(spark, folder, "scopes"))
+def scan_account_map(spark: SparkSession, folder: str) -> DataFrame:
+    """The account map as (gl_account, ac)."""
+    return src.scan_account_map(_raw(spark, folder, "account_map"))
+
+
+def scan_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger lines, every value as text, with the file name."""
+    return src.scan_ledger(_raw(spark, folder, "ledger"))
 
 
 def _labels(spark: SparkSession, folder: str) -> DataFrame:
-    return src.read_table(spark, folder, "scope_labels")
+    return _raw(spark, folder, "scope_labels")
 
 
-def _account_map(spark: SparkSession, folder: str) -> DataFrame:
-    return src.scan_account_map(src.read_table(spark, folder, "account_map"))
+def _parsed_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    return close.readable_ledger(scan_ledger(spark, folder))
 
 
-def _ledger(spark: SparkSession, folder: str) -> DataFrame:
-    return src.scan_ledger(src.read_table(spark, folder, "ledger"))
+def month_from_filename(spark: SparkSession, folder: str) -> DataFrame:
+    """Each package and scope file name with the month it carries."""
+    return src.source_months(_raw(spark, folder, "packages"), _raw(spark, folder, "scopes"))
 
 
-def _check_month_files(spark: SparkSession, folder: str, months: int = LAST_MONTH) -> None:
-    files = src.source_months(
-        src.read_table(spark, folder, "packages"), src.read_table(spark, folder, "scopes")
-    )
-    checks.assert_month_files(files, months)
+def check_month_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files per kind and month 1..12; ok when exactly one."""
+    return checks.month_file_counts(month_from_filename(spark, folder), LAST_MONTH)
+
+
+# --- package steps --------------------------------------------------------
+
+def filter_total_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return pkg.filter_total_rows(scan_packages(spark, folder))
+
+
+def filter_account_class(spark: SparkSession, folder: str) -> DataFrame:
+    return pkg.filter_account_class(scan_packages(spark, folder))
+
+
+def filter_flows(spark: SparkSession, folder: str) -> DataFrame:
+    return pkg.filter_flows(scan_packages(spark, folder))
+
+
+def drop_reported_third_party(spark: SparkSession, folder: str) -> DataFrame:
+    return pkg.drop_reported_third_party(scan_packages(spark, folder))
+
+
+def filter_account_flow_rules(spark: SparkSession, folder: str) -> DataFrame:
+    return pkg.filter_account_flow_rules(scan_packages(spark, folder))
+
+
+def filter_unit_prefix(spark: SparkSession, folder: str) -> DataFrame:
+    return pkg.filter_unit_prefix(scan_packages(spark, folder))
+
+
+def drop_zero_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    return pkg.drop_zero_amounts(scan_packages(spark, folder))
+
+
+def normalize_signs(spark: SparkSession, folder: str) -> DataFrame:
+    return pkg.normalize_signs(scan_packages(spark, folder))
+
+
+def recode_result_flow(spark: SparkSession, folder: str) -> DataFrame:
+    return pkg.recode_result_flow(scan_packages(spark, folder))
+
+
+def project_package(spark: SparkSession, folder: str) -> DataFrame:
+    return pkg.project_package(scan_packages(spark, folder))
+
+
+def third_party_residual(spark: SparkSession, folder: str) -> DataFrame:
+    """Named partner rows plus derived third-party rows, on unfiltered package lines."""
+    return _residual(scan_packages(spark, folder))
 
 
 def clean_package(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned package rows of every month (totals, signs, flows, third-party residuals)."""
-    return close.clean_package(_packages(spark, folder))
+    return close.clean_package(scan_packages(spark, folder))
+
+
+def join_package_scope(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned package rows with the month's scope label."""
+    return dims.join_package_scope(
+        clean_package(spark, folder), scan_scopes(spark, folder), _labels(spark, folder)
+    )
+
+
+def map_scope_label(spark: SparkSession, folder: str) -> DataFrame:
+    return dims.map_scope_label(_raw(spark, folder, "scopes"), _labels(spark, folder))
+
+
+def zero_opening_period(spark: SparkSession, folder: str) -> DataFrame:
+    return pkg.zero_opening_period(join_package_scope(spark, folder), YEAR, ZEROED_PERIOD)
+
+
+def ytd_to_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Unrounded movements of every key, January not zeroed."""
+    return mv.ytd_to_monthly(join_package_scope(spark, folder), CLOSE_KEY, LAST_MONTH)
+
+
+def vanished_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return mv.vanished_keys(join_package_scope(spark, folder), CLOSE_KEY, LAST_MONTH)
+
+
+def period_start(spark: SparkSession, folder: str) -> DataFrame:
+    months = scan_packages(spark, folder).select("month").where("month IS NOT NULL").distinct()
+    return months.selectExpr("month", f"{period_start_sql(YEAR, 'month')} AS pe")
+
+
+def round_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    return _raw(spark, folder, "packages").selectExpr(
+        "source_file", f"CAST(p_amount AS {MONEY_SQL}) AS p_amount",
+        f"{round_cents_sql('p_amount')} AS rounded",
+    )
+
+
+# --- the close ------------------------------------------------------------
+
+def _check_month_files(spark: SparkSession, folder: str, months: int = LAST_MONTH) -> None:
+    checks.assert_month_files(month_from_filename(spark, folder), months)
 
 
 def monthly_movements(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly movements of the 2020 close, months 1..12, after checking the month files."""
     _check_month_files(spark, folder)
     return close.monthly_movements(
-        _packages(spark, folder), _scopes(spark, folder), _labels(spark, folder), YEAR, LAST_MONTH
+        scan_packages(spark, folder), scan_scopes(spark, folder), _labels(spark, folder),
+        YEAR, LAST_MONTH, ZEROED_PERIOD,
     )
 
 
 def enrich_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched ledger lines of posting months 1..12 in the reconciliation layout."""
     return close.enrich_ledger(
-        _ledger(spark, folder), _account_map(spark, folder), _scopes(spark, folder),
+        scan_ledger(spark, folder), scan_account_map(spark, folder), scan_scopes(spark, folder),
         _labels(spark, folder), LAST_MONTH,
     )
 
@@ -76,3 +209,187 @@ def reconcile(spark: SparkSession, folder: str) -> DataFrame:
     enriched = enrich_ledger(spark, folder)
     diffs = close.ledger_differences(monthly_movements(spark, folder), enriched)
     return close.reconcile(enriched, diffs)
+
+
+def reconcile_month_grain(spark: SparkSession, folder: str) -> DataFrame:
+    """Differences with ledger lines dated anywhere in the month."""
+    return close.ledger_differences(
+        monthly_movements(spark, folder), reports.month_grain(enrich_ledger(spark, folder))
+    )
+
+
+# --- ledger steps ---------------------------------------------------------
+
+_LINE_ID = ["source_file", "document_number", "item"]
+
+
+def conform_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    return led.conform_ledger(scan_ledger(spark, folder)).select(*LEDGER_COLUMNS)
+
+
+def parse_posting_date(spark: SparkSession, folder: str) -> DataFrame:
+    return _parsed_ledger_raw(spark, folder).select(*_LINE_ID, "posting_date", "pe")
+
+
+def _parsed_ledger_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed values next to the ledger's own columns (optional columns not yet filled)."""
+    return led.with_parsed_values(scan_ledger(spark, folder))
+
+
+def parse_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    return _parsed_ledger_raw(spark, folder).selectExpr(
+        *_LINE_ID, "amount_local_value AS amount_local", "amount_doc_value AS amount_doc",
+        "gl_amount_value AS gl_amount",
+    )
+
+
+def clean_partner_code(spark: SparkSession, folder: str) -> DataFrame:
+    return scan_ledger(spark, folder).selectExpr(
+        *_LINE_ID, "trading_partner", f"{clean_partner_code_sql('trading_partner')} AS partner"
+    )
+
+
+def default_partner(spark: SparkSession, folder: str) -> DataFrame:
+    partner = clean_partner_code_sql("trading_partner")
+    return scan_ledger(spark, folder).selectExpr(
+        *_LINE_ID, "trading_partner", f"{default_partner_sql(partner)} AS t1"
+    )
+
+
+def join_account_map(spark: SparkSession, folder: str) -> DataFrame:
+    lines = scan_ledger(spark, folder).select(*_LINE_ID, "gl_account")
+    return dims.join_account_map(lines, scan_account_map(spark, folder))
+
+
+def filter_month_cutoff(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines posted in months 1..6 of any year."""
+    lines = _parsed_ledger_raw(spark, folder).select(*_LINE_ID, "pe")
+    return led.filter_month_cutoff(lines, CUTOFF_EXAMPLE_MONTHS)
+
+
+def dedup_scope_first(spark: SparkSession, folder: str) -> DataFrame:
+    return dims.dedup_scope_first(scan_scopes(spark, folder))
+
+
+def join_unit_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    lines = _parsed_ledger_raw(spark, folder).where("pe IS NOT NULL").select(
+        *_LINE_ID, "company_code", "month"
+    )
+    attrs = dims.unit_attributes(scan_scopes(spark, folder))
+    return dims.join_unit_attributes(lines, attrs).select(
+        *_LINE_ID, "company_code", "month", *SCOPE_ATTRIBUTES
+    )
+
+
+def join_partner_method(spark: SparkSession, folder: str) -> DataFrame:
+    lines = _parsed_ledger_raw(spark, folder).where("pe IS NOT NULL").selectExpr(
+        *_LINE_ID, f"{clean_partner_code_sql('trading_partner')} AS partner", "month"
+    )
+    attrs = dims.unit_attributes(scan_scopes(spark, folder))
+    return dims.join_partner_method(lines, attrs).select(*_LINE_ID, "partner", "month", "t1_method")
+
+
+def project_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    lines = _parsed_ledger_raw(spark, folder).where("pe IS NOT NULL AND amount_local_value IS NOT NULL")
+    return led.project_ledger(lines)
+
+
+def ledger_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return led.bad_values(scan_ledger(spark, folder))
+
+
+# --- reports --------------------------------------------------------------
+
+def movements_by_scope_class(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.movements_by_scope_class(monthly_movements(spark, folder))
+
+
+def quarterly_movements(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.quarterly_movements(monthly_movements(spark, folder))
+
+
+def partner_balances(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.partner_balances(clean_package(spark, folder))
+
+
+def ledger_by_partner_method(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.ledger_by_partner_method(enrich_ledger(spark, folder))
+
+
+def reconciliation_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.reconciliation_summary(monthly_movements(spark, folder), enrich_ledger(spark, folder))
+
+
+def reconcile_totals(spark: SparkSession, folder: str) -> DataFrame:
+    moves, enriched = monthly_movements(spark, folder), enrich_ledger(spark, folder)
+    return reports.reconcile_totals(moves, enriched, close.ledger_differences(moves, enriched))
+
+
+def top_differences(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.top_differences(reconcile_month_grain(spark, folder))
+
+
+def late_postings(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.late_postings(_parsed_ledger_raw(spark, folder), YEAR)
+
+
+def posting_lag(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.posting_lag(_parsed_ledger_raw(spark, folder))
+
+
+def ledger_duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.ledger_duplicate_lines(scan_ledger(spark, folder))
+
+
+def reversed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.reversed_documents(_parsed_ledger_raw(spark, folder))
+
+
+def approx_distinct_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.approx_distinct_documents(_parsed_ledger_raw(spark, folder))
+
+
+def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.approx_amount_quantiles(_parsed_ledger_raw(spark, folder))
+
+
+def scope_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.scope_changes(scan_scopes(spark, folder), _labels(spark, folder), LAST_MONTH)
+
+
+def movement_ytd_check(spark: SparkSession, folder: str) -> DataFrame:
+    scoped = join_package_scope(spark, folder).where(f"month BETWEEN 1 AND {LAST_MONTH}")
+    return reports.movement_ytd_check(scoped, monthly_movements(spark, folder), LAST_MONTH)
+
+
+# --- controls -------------------------------------------------------------
+
+def control_totals_packages(spark: SparkSession, folder: str) -> DataFrame:
+    scanned = scan_packages(spark, folder)
+    clean = close.clean_package(scanned)
+    scoped = dims.join_package_scope(clean, scan_scopes(spark, folder), _labels(spark, folder))
+    return controls.control_totals_packages(scanned, clean, scoped)
+
+
+def control_totals_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    return controls.control_totals_ledger(_parsed_ledger_raw(spark, folder), scan_account_map(spark, folder))
+
+
+def unmapped_ledger_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    return controls.unmapped_ledger_accounts(_parsed_ledger_raw(spark, folder), scan_account_map(spark, folder))
+
+
+def duplicate_account_mappings(spark: SparkSession, folder: str) -> DataFrame:
+    return controls.duplicate_account_mappings(_raw(spark, folder, "account_map"), scan_ledger(spark, folder))
+
+
+def dropped_rows_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return controls.dropped_rows_audit(
+        _parsed_ledger_raw(spark, folder), enrich_ledger(spark, folder), clean_package(spark, folder), YEAR
+    )
+
+
+def missing_scope_units(spark: SparkSession, folder: str) -> DataFrame:
+    return controls.missing_scope_units(
+        clean_package(spark, folder), _parsed_ledger_raw(spark, folder), scan_scopes(spark, folder)
+    )

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from closekit.functions.amounts import MONEY_SQL, round_cents_sql
 from closekit.functions.dates import period_start_sql
 from closekit.operators.dimensions import (
+    fits_broadcast,
     join_account_map,
     join_package_scope,
     join_partner_method,
@@ -80,7 +81,17 @@ def clean_package(packages: DataFrame) -> DataFrame:
 def scoped_packages(packages: DataFrame, scopes: DataFrame, labels: DataFrame, max_months: int = 12) -> DataFrame:
     """Clean package rows of months 1..max_months with the month's scope label."""
     clean = clean_package(packages).where(f"month BETWEEN 1 AND {max_months}")
-    return join_package_scope(clean, scopes, labels)
+    return join_package_scope(clean, scopes, labels, dimensions_fit(scopes, labels))
+
+
+def dimensions_fit(*tables: DataFrame) -> bool:
+    """True when every dimension table is small enough to broadcast.
+
+    Lookups derived from them (first scope row per unit, labels by scope
+    name) have at most as many rows, so one bounded count per table proves
+    the size of every dimension a pipeline broadcasts.
+    """
+    return all(fits_broadcast(t) for t in tables)
 
 
 def monthly_movements(
@@ -132,9 +143,10 @@ def enrich_ledger(
     lines = filter_month_cutoff(lines, max_months)
     lines = join_account_map(lines, account_map)
     lines = with_partner(lines)
-    attrs = unit_attributes(scopes, labels)
-    lines = join_unit_attributes(lines, attrs, unit_col="company_code")
-    lines = join_partner_method(lines, unit_attributes(scopes), partner_col="partner")
+    small = dimensions_fit(scopes, labels)
+    attrs = unit_attributes(scopes, labels, small)
+    lines = join_unit_attributes(lines, attrs, unit_col="company_code", small=small)
+    lines = join_partner_method(lines, unit_attributes(scopes), partner_col="partner", small=small)
     return lines.selectExpr(*[_ENRICHED_EXPR.get(c, c) for c in ENRICHED_COLUMNS])
 
 
