@@ -393,3 +393,83 @@ def missing_scope_units(spark: SparkSession, folder: str) -> DataFrame:
     return controls.missing_scope_units(
         clean_package(spark, folder), _parsed_ledger_raw(spark, folder), scan_scopes(spark, folder)
     )
+
+
+# --- runs that write ------------------------------------------------------
+
+def _run_folder(spark: SparkSession, name: str) -> str:
+    from closekit.workspace import new_run_folder
+
+    return new_run_folder(spark, name)
+
+
+def write_outputs(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the monthly movements as the year's CSV output and read the folder back."""
+    from closekit.schemas import output_names
+    from closekit.sources import outputs
+
+    target = f"{_run_folder(spark, 'outputs')}/{output_names(YEAR)['movements']}"
+    outputs.write_csv_output(monthly_movements(spark, folder), target)
+    return outputs.read_csv_output(spark, target, outputs.MOVEMENTS_SCHEMA)
+
+
+def close_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the whole close (mode 0, months 1..12) and list the written outputs with row counts."""
+    from closekit.plans.run import CloseInputs, run_close
+
+    inputs = CloseInputs(
+        _raw(spark, folder, "packages"), _raw(spark, folder, "scopes"), _labels(spark, folder),
+        _raw(spark, folder, "account_map"), _raw(spark, folder, "ledger"),
+    )
+    return run_close(spark, inputs, _run_folder(spark, "close"), mode=0, max_months=LAST_MONTH, year=YEAR)
+
+
+def movements_month_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Close the year one month at a time with kept YTD state; all months' movements."""
+    from closekit.plans.incremental import run_months
+
+    _check_month_files(spark, folder)
+    run = _run_folder(spark, "monthly")
+    return run_months(
+        spark, scan_packages(spark, folder), scan_scopes(spark, folder), _labels(spark, folder),
+        f"{run}/state", f"{run}/movements", LAST_MONTH, YEAR, ZEROED_PERIOD,
+    )
+
+
+def ledger_stream_enrichment(spark: SparkSession, folder: str) -> DataFrame:
+    """Enrich the ledger read as a stream of files; the sink's rows once the stream has run."""
+    from closekit.streaming.ledger import enrich_stream, read_ledger_stream
+
+    run = _run_folder(spark, "ledger-stream")
+    stream = read_ledger_stream(spark, folder, "{ledger.parquet}")
+    for q in enrich_stream(
+        stream, scan_account_map(spark, folder), scan_scopes(spark, folder), _labels(spark, folder),
+        f"{run}/enriched", f"{run}/quarantine", f"{run}/checkpoints", LAST_MONTH,
+    ):
+        q.awaitTermination()
+    return spark.read.parquet(f"{run}/enriched")
+
+
+def ledger_stream_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Running ledger totals per company and posting month over the ledger read as a stream."""
+    from closekit.streaming.ledger import read_ledger_stream, totals_stream
+
+    run = _run_folder(spark, "ledger-totals")
+    stream = read_ledger_stream(spark, folder, "{ledger.parquet}")
+    totals_stream(stream, f"{run}/totals", f"{run}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{run}/totals")
+
+
+def package_stream_movements(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly movements of the packages read as a stream, months closed in order."""
+    from closekit.plans.incremental import read_movements
+    from closekit.streaming.packages import movements_stream, read_package_stream
+
+    _check_month_files(spark, folder)
+    run = _run_folder(spark, "package-stream")
+    stream = read_package_stream(spark, folder, "{packages.parquet}")
+    movements_stream(
+        stream, scan_scopes(spark, folder), _labels(spark, folder), f"{run}/state", f"{run}/movements",
+        f"{run}/checkpoint", LAST_MONTH, YEAR, ZEROED_PERIOD,
+    ).awaitTermination()
+    return read_movements(spark, f"{run}/movements")

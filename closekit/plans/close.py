@@ -78,10 +78,17 @@ def clean_package(packages: DataFrame) -> DataFrame:
     return third_party_residual(kept).transform(drop_zero_amounts).transform(project_package)
 
 
-def scoped_packages(packages: DataFrame, scopes: DataFrame, labels: DataFrame, max_months: int = 12) -> DataFrame:
-    """Clean package rows of months 1..max_months with the month's scope label."""
+def scoped_packages(
+    packages: DataFrame, scopes: DataFrame, labels: DataFrame, max_months: int = 12, small: bool | None = None
+) -> DataFrame:
+    """Clean package rows of months 1..max_months with the month's scope label.
+
+    ``small`` states that scopes and labels are proven small enough to
+    broadcast; when None they are counted.
+    """
     clean = clean_package(packages).where(f"month BETWEEN 1 AND {max_months}")
-    return join_package_scope(clean, scopes, labels, dimensions_fit(scopes, labels))
+    small = dimensions_fit(scopes, labels) if small is None else small
+    return join_package_scope(clean, scopes, labels, small)
 
 
 def dimensions_fit(*tables: DataFrame) -> bool:
