@@ -46,10 +46,15 @@ def _raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """
     key = (spark, folder.rstrip("/"), name)
     if key not in _TABLES:
-        _TABLES[key] = src.read_table(spark, folder, name)
+        table = src.read_table(spark, folder, name)
+        _TABLES[key] = src.spread(table) if name in _FACT_TABLES else table
     return _TABLES[key]
 
 
+# Tables whose per-line work is worth spreading over all cores.
+_FACT_TABLES = ("ledger", "packages")
+
+
 def scan_packages(spark: SparkSession, folder: str) -> DataFrame:
     """Package lines with month, empty tokens as null and exact amounts."""
     return src.scan_packages(_raw(spark, folder, "packages"))

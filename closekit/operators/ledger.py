@@ -53,14 +53,21 @@ def any_bad_value_sql() -> str:
 
 
 def with_parsed_values(df: DataFrame) -> DataFrame:
-    """Add ``pe`` (posting date), ``month`` (its month), ``bad`` and the three parsed amounts."""
-    out = df.selectExpr(
-        "*",
-        f"{parse_posting_date_sql('posting_date')} AS pe",
-        *[f"{parse_amount_sql(c)} AS {c}_value" for c in LEDGER_AMOUNTS],
-        f"{any_bad_value_sql()} AS bad",
+    """Add ``pe`` (posting date), the three parsed amounts, ``bad`` and ``month`` (of ``pe``).
+
+    The parse runs once per line: the parsed values come out of a generator,
+    and Catalyst does not copy a generator's output expressions into the
+    filters and joins that use them, as it would for plain projections.
+    ``bad`` marks a non-null date or amount that cannot be read.
+    """
+    fields = ", ".join(
+        [f"'pe', {parse_posting_date_sql('posting_date')}"]
+        + [f"'{c}_value', {parse_amount_sql(c)}" for c in LEDGER_AMOUNTS]
     )
-    return out.selectExpr("*", "month(pe) AS month")
+    parsed = df.selectExpr("*", f"inline(array(named_struct({fields})))")
+    bad_amounts = [f"({c}_value IS NULL AND {is_bad_amount_sql(c)})" for c in LEDGER_AMOUNTS]
+    bad = " OR ".join(["(posting_date IS NOT NULL AND pe IS NULL)", *bad_amounts])
+    return parsed.selectExpr("*", f"({bad}) AS bad", "month(pe) AS month")
 
 
 def bad_values(df: DataFrame) -> DataFrame:
