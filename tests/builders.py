@@ -83,3 +83,59 @@ def labels(spark: SparkSession, pairs: list[tuple[str, str]]) -> DataFrame:
 
 def account_map(spark: SparkSession, pairs: list[tuple[str, str | None]]) -> DataFrame:
     return spark.createDataFrame([(a, b, None) for a, b in pairs], MAP_SCHEMA)
+
+
+def _column_letters(index: int) -> str:
+    letters = ""
+    index += 1
+    while index:
+        index, rest = divmod(index - 1, 26)
+        letters = chr(65 + rest) + letters
+    return letters
+
+
+def write_xlsx(path: str, rows: list[list], date_columns: tuple[int, ...] = ()) -> None:
+    """Write a one-sheet workbook: text as shared strings, numbers as numbers, dates date-formatted.
+
+    ``None`` cells are left out, so rows can be sparse. The sheet is named
+    and placed second in the zip to check that the first sheet is found
+    through the workbook, not by file name.
+    """
+    import zipfile
+    from datetime import date as _date
+    from xml.sax.saxutils import escape
+
+    from closekit.sources.xlsx import excel_serial
+
+    strings: list[str] = []
+    cells_xml = []
+    for r, row in enumerate(rows, start=1):
+        cells = []
+        for c, v in enumerate(row):
+            if v is None:
+                continue
+            ref = f"{_column_letters(c)}{r}"
+            if isinstance(v, _date):
+                cells.append(f'<c r="{ref}" s="1"><v>{excel_serial(v)}</v></c>')
+            elif isinstance(v, (int, float)) and not isinstance(v, bool):
+                cells.append(f'<c r="{ref}"><v>{v}</v></c>')
+            else:
+                strings.append(str(v))
+                cells.append(f'<c r="{ref}" t="s"><v>{len(strings) - 1}</v></c>')
+        cells_xml.append(f'<row r="{r}">{"".join(cells)}</row>')
+    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("[Content_Types].xml", "<Types/>")
+        z.writestr("xl/worksheets/sheet2.xml",
+                   f'<worksheet xmlns="{main}"><sheetData>{"".join(cells_xml)}</sheetData></worksheet>')
+        z.writestr("xl/workbook.xml",
+                   f'<workbook xmlns="{main}" xmlns:r="{rel}"><sheets>'
+                   f'<sheet name="Data" sheetId="1" r:id="rId7"/></sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels",
+                   '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                   '<Relationship Id="rId7" Target="worksheets/sheet2.xml" Type="worksheet"/></Relationships>')
+        z.writestr("xl/sharedStrings.xml",
+                   f'<sst xmlns="{main}">' + "".join(f"<si><t>{escape(s)}</t></si>" for s in strings) + "</sst>")
+        z.writestr("xl/styles.xml",
+                   f'<styleSheet xmlns="{main}"><cellXfs><xf numFmtId="0"/><xf numFmtId="14"/></cellXfs></styleSheet>')
