@@ -478,3 +478,10 @@ def package_stream_movements(spark: SparkSession, folder: str) -> DataFrame:
         f"{run}/checkpoint", LAST_MONTH, YEAR, ZEROED_PERIOD,
     ).awaitTermination()
     return read_movements(spark, f"{run}/movements")
+
+
+def ingest_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger workbooks listed in ``source_files`` that still need converting to CSV."""
+    from closekit.sources.workbooks import workbooks_to_convert
+
+    return workbooks_to_convert(_raw(spark, folder, "source_files"))
