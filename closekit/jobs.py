@@ -485,3 +485,8 @@ def ingest_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     from closekit.sources.workbooks import workbooks_to_convert
 
     return workbooks_to_convert(_raw(spark, folder, "source_files"))
+
+
+def unbalanced_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger documents whose lines do not net to zero, or have unreadable amounts."""
+    return reports.unbalanced_documents(_parsed_ledger_raw(spark, folder))

@@ -30,7 +30,7 @@ def month_file_counts(files: DataFrame, months: int = 12) -> DataFrame:
 
 def assert_month_files(files: DataFrame, months: int) -> None:
     """Raise when a month in 1..months lacks a package or scope file, or has two."""
-    bad = month_file_counts(files, months).where(~F.col("ok")).orderBy("kind", "month").limit(24).collect()
+    bad = month_file_counts(files, months).where("NOT ok").orderBy("kind", "month").collect()
     if bad:
         detail = ", ".join(f"{r['kind']} month {r['month']}: {r['files']} files" for r in bad)
         raise ValueError(f"month files are not one per month: {detail}")

@@ -244,3 +244,22 @@ def movement_ytd_check(scoped: DataFrame, movements: DataFrame, last_month: int
         .selectExpr("ru", "month", f"coalesce(ytd, {zero}) AS ytd", f"coalesce(moved, {zero}) AS moved")
         .selectExpr("*", f"CAST(ytd - moved AS {MONEY_SQL}) AS gap")
     )
+
+
+def unbalanced_documents(parsed: DataFrame) -> DataFrame:
+    """Documents of a company whose lines do not sum to zero in local currency.
+
+    Lines with an unreadable or null amount count 0 in the sum and are
+    counted in ``unreadable_lines``; a document whose lines are all
+    unreadable also shows here with balance 0. Grouping by document spreads
+    a hot company over all partitions.
+    """
+    return (
+        parsed.groupBy("company_code", "document_number")
+        .agg(
+            F.expr("count(*) AS lines"),
+            F.expr("count_if(amount_local_value IS NULL) AS unreadable_lines"),
+            _sum("coalesce(amount_local_value, 0)", "balance"),
+        )
+        .where("balance <> 0 OR unreadable_lines > 0")
+    )
