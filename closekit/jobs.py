@@ -60,14 +60,24 @@ def scan_packages(spark: SparkSession, folder: str) -> DataFrame:
     return src.scan_packages(_raw(spark, folder, "packages"))
 
 
+def _shared(spark: SparkSession, folder: str, name: str, build) -> DataFrame:
+    """A derived dimension, built once per session and folder like the tables it reads."""
+    key = (spark, folder.rstrip("/"), name)
+    if key not in _TABLES:
+        _TABLES[key] = build()
+    return _TABLES[key]
+
+
 def scan_scopes(spark: SparkSession, folder: str) -> DataFrame:
     """Scope lines with their month, in sheet order."""
-    return src.scan_scopes(_raw(spark, folder, "scopes"))
+    return _shared(spark, folder, "scan_scopes", lambda: src.scan_scopes(_raw(spark, folder, "scopes")))
 
 
 def scan_account_map(spark: SparkSession, folder: str) -> DataFrame:
     """The account map as (gl_account, ac)."""
-    return src.scan_account_map(_raw(spark, folder, "account_map"))
+    return _shared(
+        spark, folder, "scan_account_map", lambda: src.scan_account_map(_raw(spark, folder, "account_map"))
+    )
 
 
 def scan_ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,8 +193,15 @@ def round_amounts(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- the close ------------------------------------------------------------
 
+_MONTHS_CHECKED: set[tuple[SparkSession, str, int]] = set()
+
+
 def _check_month_files(spark: SparkSession, folder: str, months: int = LAST_MONTH) -> None:
-    checks.assert_month_files(month_from_filename(spark, folder), months)
+    """Fail unless each month has one package and one scope file; checked once per session and folder."""
+    key = (spark, folder.rstrip("/"), months)
+    if key not in _MONTHS_CHECKED:
+        checks.assert_month_files(month_from_filename(spark, folder), months)
+        _MONTHS_CHECKED.add(key)
 
 
 def monthly_movements(spark: SparkSession, folder: str) -> DataFrame:
@@ -490,3 +507,29 @@ def ingest_workbooks(spark: SparkSession, folder: str) -> DataFrame:
 def unbalanced_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Ledger documents whose lines do not net to zero, or have unreadable amounts."""
     return reports.unbalanced_documents(_parsed_ledger_raw(spark, folder))
+
+
+def union_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Package movements and ledger lines in the close layout, stacked with duplicates kept.
+
+    The input of the differences: the ledger side enters negated.
+    """
+    moves = monthly_movements(spark, folder).selectExpr("'package' AS side", *close.DIFFERENCE_KEY, "p_amount")
+    ledger = enrich_ledger(spark, folder).selectExpr(
+        "'ledger' AS side", *close.DIFFERENCE_KEY, f"CAST(-p_amount AS {MONEY_SQL}) AS p_amount"
+    )
+    return close.union_batches(moves, ledger)
+
+
+def union_with_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched ledger lines tagged 'SAP' stacked on the differences tagged 'Differences'."""
+    enriched = enrich_ledger(spark, folder)
+    diffs = close.ledger_differences(monthly_movements(spark, folder), enriched)
+    return close.union_with_source({"SAP": enriched, "Differences": diffs}, close.ENRICHED_COLUMNS)
+
+
+def control_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Package and ledger control totals side by side per period."""
+    return controls.control_totals(
+        control_totals_packages(spark, folder), control_totals_ledger(spark, folder), YEAR
+    )

@@ -8,6 +8,8 @@ fact side, so a hot company or unit costs nothing here.
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,13 +19,20 @@ from closekit.schemas import EXTERNAL_METHOD, OTHER_LABEL, SCOPE_ATTRIBUTES, SCO
 BROADCAST_ROW_LIMIT = 500_000
 
 
+_CHECKED: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+
+
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
     The count reads at most ``max_rows + 1`` rows, so the check is bounded
-    however large the table turns out to be.
+    however large the table turns out to be. The answer is kept for the
+    DataFrame object, whose plan and file listing do not change.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    known = _CHECKED.setdefault(df, {})
+    if max_rows not in known:
+        known[max_rows] = df.limit(max_rows + 1).count() <= max_rows
+    return known[max_rows]
 
 
 def checked_broadcast(df: DataFrame, small: bool | None = None, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:

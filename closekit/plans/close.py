@@ -153,7 +153,7 @@ def enrich_ledger(
     small = dimensions_fit(scopes, labels)
     attrs = unit_attributes(scopes, labels, small)
     lines = join_unit_attributes(lines, attrs, unit_col="company_code", small=small)
-    lines = join_partner_method(lines, unit_attributes(scopes), partner_col="partner", small=small)
+    lines = join_partner_method(lines, attrs, partner_col="partner", small=small)
     return lines.selectExpr(*[_ENRICHED_EXPR.get(c, c) for c in ENRICHED_COLUMNS])
 
 
@@ -190,9 +190,20 @@ def ledger_differences(movements: DataFrame, enriched: DataFrame, key=DIFFERENCE
     )
 
 
+def union_batches(*frames: DataFrame, allow_missing: bool = False) -> DataFrame:
+    """Stack frames by column name, keeping duplicates (months, files or branches of a job)."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=allow_missing)
+    return out
+
+
+def union_with_source(tagged: dict[str, DataFrame], columns: list[str]) -> DataFrame:
+    """Stack frames by column name with a ``source`` tag each; columns a frame lacks are null."""
+    frames = [df.selectExpr("*", f"'{tag}' AS source") for tag, df in tagged.items()]
+    return union_batches(*frames, allow_missing=True).select(*columns, "source")
+
+
 def reconcile(enriched: DataFrame, differences: DataFrame) -> DataFrame:
     """Ledger lines (source 'SAP') stacked on the difference rows (source 'Differences')."""
-    sap = enriched.selectExpr("*", "'SAP' AS source")
-    diff = differences.selectExpr("*", "'Differences' AS source")
-    out = sap.unionByName(diff, allowMissingColumns=True)
-    return out.select(*ENRICHED_COLUMNS, "source")
+    return union_with_source({"SAP": enriched, "Differences": differences}, ENRICHED_COLUMNS)

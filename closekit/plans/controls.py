@@ -128,3 +128,23 @@ def missing_scope_units(clean: DataFrame, parsed: DataFrame, scopes: DataFrame)
     return sides.join(listed, F.expr("month = _month AND unit = _unit"), "left_anti").select(
         "month", "unit", "side", "rows"
     )
+
+
+def control_totals(packages_totals: DataFrame, ledger_totals: DataFrame, year: int) -> DataFrame:
+    """Package and ledger control totals side by side per period (first day of the month).
+
+    Package months are periods of the reporting year; ledger periods are
+    posting months of any year. A period present on one side only has nulls
+    for the other side's figures.
+    """
+    pk = packages_totals.selectExpr(
+        f"make_date({year}, month, 1) AS period", "rows_read", "rows_clean", "amount_clean", "rows_scoped"
+    )
+    gl = ledger_totals.selectExpr(
+        "period AS _period", "lines AS ledger_lines", "companies AS ledger_companies",
+        "orders AS ledger_orders", "amount AS ledger_amount", "rows_mapped AS ledger_rows_mapped",
+    )
+    return pk.join(gl, F.expr("period = _period"), "full").selectExpr(
+        "coalesce(period, _period) AS period", "rows_read", "rows_clean", "amount_clean", "rows_scoped",
+        "ledger_lines", "ledger_companies", "ledger_orders", "ledger_amount", "ledger_rows_mapped",
+    )
