@@ -23,8 +23,15 @@ from closekit.operators import movements as mv
 from closekit.operators import packages as pkg
 from closekit.operators.residual import third_party_residual as _residual
 from closekit.plans import checks, close, controls, reports
-from closekit.schemas import CLOSE_KEY, LEDGER_COLUMNS, SCOPE_ATTRIBUTES
+from closekit.plans.incremental import read_movements, run_months
+from closekit.plans.run import CloseInputs, run_close
+from closekit.schemas import CLOSE_KEY, LEDGER_COLUMNS, SCOPE_ATTRIBUTES, output_names
+from closekit.sources import outputs
 from closekit.sources import tables as src
+from closekit.sources.workbooks import workbooks_to_convert
+from closekit.streaming.ledger import enrich_stream, read_ledger_stream, totals_stream
+from closekit.streaming.packages import movements_stream, read_package_stream
+from closekit.workspace import new_run_folder
 
 YEAR = close.DEFAULT_YEAR
 LAST_MONTH = 12
@@ -420,16 +427,11 @@ def missing_scope_units(spark: SparkSession, folder: str) -> DataFrame:
 # --- runs that write ------------------------------------------------------
 
 def _run_folder(spark: SparkSession, name: str) -> str:
-    from closekit.workspace import new_run_folder
-
     return new_run_folder(spark, name)
 
 
 def write_outputs(spark: SparkSession, folder: str) -> DataFrame:
     """Write the monthly movements as the year's CSV output and read the folder back."""
-    from closekit.schemas import output_names
-    from closekit.sources import outputs
-
     target = f"{_run_folder(spark, 'outputs')}/{output_names(YEAR)['movements']}"
     outputs.write_csv_output(monthly_movements(spark, folder), target)
     return outputs.read_csv_output(spark, target, outputs.MOVEMENTS_SCHEMA)
@@ -437,8 +439,6 @@ def write_outputs(spark: SparkSession, folder: str) -> DataFrame:
 
 def close_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole close (mode 0, months 1..12) and list the written outputs with row counts."""
-    from closekit.plans.run import CloseInputs, run_close
-
     inputs = CloseInputs(
         _raw(spark, folder, "packages"), _raw(spark, folder, "scopes"), _labels(spark, folder),
         _raw(spark, folder, "account_map"), _raw(spark, folder, "ledger"),
@@ -448,8 +448,6 @@ def close_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def movements_month_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Close the year one month at a time with kept YTD state; all months' movements."""
-    from closekit.plans.incremental import run_months
-
     _check_month_files(spark, folder)
     run = _run_folder(spark, "monthly")
     return run_months(
@@ -460,8 +458,6 @@ def movements_month_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def ledger_stream_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     """Enrich the ledger read as a stream of files; the sink's rows once the stream has run."""
-    from closekit.streaming.ledger import enrich_stream, read_ledger_stream
-
     run = _run_folder(spark, "ledger-stream")
     stream = read_ledger_stream(spark, folder, "{ledger.parquet}")
     for q in enrich_stream(
@@ -474,8 +470,6 @@ def ledger_stream_enrichment(spark: SparkSession, folder: str) -> DataFrame:
 
 def ledger_stream_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Running ledger totals per company and posting month over the ledger read as a stream."""
-    from closekit.streaming.ledger import read_ledger_stream, totals_stream
-
     run = _run_folder(spark, "ledger-totals")
     stream = read_ledger_stream(spark, folder, "{ledger.parquet}")
     totals_stream(stream, f"{run}/totals", f"{run}/checkpoint").awaitTermination()
@@ -484,9 +478,6 @@ def ledger_stream_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def package_stream_movements(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly movements of the packages read as a stream, months closed in order."""
-    from closekit.plans.incremental import read_movements
-    from closekit.streaming.packages import movements_stream, read_package_stream
-
     _check_month_files(spark, folder)
     run = _run_folder(spark, "package-stream")
     stream = read_package_stream(spark, folder, "{packages.parquet}")
@@ -499,8 +490,6 @@ def package_stream_movements(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Ledger workbooks listed in ``source_files`` that still need converting to CSV."""
-    from closekit.sources.workbooks import workbooks_to_convert
-
     return workbooks_to_convert(_raw(spark, folder, "source_files"))
 
 

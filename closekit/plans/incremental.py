@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,11 +29,15 @@ from closekit.plans.close import DEFAULT_YEAR, default_zeroed_period, dimensions
 from closekit.schemas import CLOSE_KEY, MOVEMENT_COLUMNS
 
 
+# Error conditions of a folder that has not been written yet.
+_NOT_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except Exception as err:  # a folder not written yet
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+    except AnalysisException as err:
+        if err.getCondition() in _NOT_WRITTEN:
             return None
         raise
 
