@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from closekit.functions.amounts import MONEY_SQL
 from closekit.functions.dates import parse_slash_date_sql
-from closekit.operators.dimensions import dedup_scope_first, label_of
+from closekit.operators.dimensions import checked_broadcast, dedup_scope_first, label_of
 from closekit.operators.movements import ytd_balances
 from closekit.schemas import CLOSE_KEY, LEDGER_COLUMNS, THIRD_PARTY
+from closekit.workspace import new_run_folder
 
 DIFFERENCE_KEY = [*CLOSE_KEY, "pe"]
 
@@ -146,10 +147,32 @@ def posting_lag(parsed: DataFrame) -> DataFrame:
 
 
 def ledger_duplicate_lines(ledger: DataFrame) -> DataFrame:
-    """Distinct ledger rows (all columns, nulls equal) that appear two or more times."""
+    """Distinct ledger rows (all columns equal, nulls equal) that appear two or more times.
+
+    Grouping by all columns would shuffle the whole ledger. Instead, rows
+    are first counted by a 64-bit hash of all columns: that shuffle moves a
+    hash and a count per distinct row, after map-side combining. Only rows
+    whose hash occurs twice or more can be duplicates; they are picked out
+    by a broadcast semi-join when that candidate set is proven small
+    (otherwise by a shuffle semi-join on the hash), and grouped exactly, so
+    hash collisions never merge different rows.
+    """
     cols = [*LEDGER_COLUMNS, "source_file"]
+    # Spark's hash skips nulls, so rows that differ only in where their nulls
+    # are can share a hash; the exact grouping below tells them apart.
+    row_hash = "xxhash64(" + ", ".join(cols) + ")"
+    hashed = ledger.selectExpr("*", f"{row_hash} AS _row_hash")
+    repeated = (
+        hashed.groupBy("_row_hash").agg(F.expr("count(*) AS _n")).where("_n >= 2").select("_row_hash")
+    )
+    # Written once to the shared folder, so the size check and the broadcast
+    # read the small hash set instead of hashing the ledger again.
+    staged = new_run_folder(ledger.sparkSession, "repeated-rows")
+    repeated.write.parquet(staged)
+    repeated = ledger.sparkSession.read.parquet(staged)
+    candidates = hashed.join(checked_broadcast(repeated), "_row_hash", "left_semi")
     return (
-        ledger.groupBy(*cols)
+        candidates.groupBy(*cols)
         .agg(F.expr("count(*) AS copies"))
         .where("copies >= 2")
         .select("source_file", "company_code", "document_number", "item", "amount_local", "copies")
