@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import SparkSession
+from closekit.session import close_session
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -35,7 +35,7 @@ def main(argv: list[str] | None = None) -> None:
     job.add_argument("--out", required=True)
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"closekit-{args.command}").getOrCreate()
+    spark = close_session(f"closekit-{args.command}")
     if args.command == "close":
         from closekit.plans.run import CloseInputs, run_close
 
