@@ -47,10 +47,15 @@ def test_ledger_stream_equals_batch_across_a_restart(spark, small_dir, ledger_fi
         close.ledger_quarantine(jobs.scan_ledger(spark, small_dir)))
 
 
-def test_ledger_totals_stream(spark, small_dir, ledger_files):
+def test_ledger_totals_stream_across_a_restart(spark, small_dir, ledger_files):
     raw, names = ledger_files
     base = tempfile.mkdtemp(prefix="closekit-totals-")
-    _split_by_file(raw, f"{base}/in", names)
+    third = len(names) // 3
+    _split_by_file(raw, f"{base}/in", names[:third])
+    totals_stream(read_ledger_stream(spark, f"{base}/in", "part*", files_per_batch=3),
+                  f"{base}/out", f"{base}/ckpt").awaitTermination()
+    # The running state resumes from the checkpoint when the rest of the files arrive.
+    _split_by_file(raw, f"{base}/in", names[third:], first=third)
     totals_stream(read_ledger_stream(spark, f"{base}/in", "part*", files_per_batch=3),
                   f"{base}/out", f"{base}/ckpt").awaitTermination()
     lines = jobs.project_ledger(spark, small_dir).selectExpr("ru", "month(pe) AS month", "p_amount")
