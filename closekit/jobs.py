@@ -113,42 +113,52 @@ def check_month_files(spark: SparkSession, folder: str) -> DataFrame:
 # --- package steps --------------------------------------------------------
 
 def filter_total_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Package lines that are consolidation totals: no analysis dimension set."""
     return pkg.filter_total_rows(scan_packages(spark, folder))
 
 
 def filter_account_class(spark: SparkSession, folder: str) -> DataFrame:
+    """Package lines on asset, liability or result accounts."""
     return pkg.filter_account_class(scan_packages(spark, folder))
 
 
 def filter_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Package lines on reported flows (F..., except the FA and FB families)."""
     return pkg.filter_flows(scan_packages(spark, folder))
 
 
 def drop_reported_third_party(spark: SparkSession, folder: str) -> DataFrame:
+    """Package lines without those reported on the third party S9999; blank totals stay."""
     return pkg.drop_reported_third_party(scan_packages(spark, folder))
 
 
 def filter_account_flow_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Package lines without the excluded account and flow combinations."""
     return pkg.filter_account_flow_rules(scan_packages(spark, folder))
 
 
 def filter_unit_prefix(spark: SparkSession, folder: str) -> DataFrame:
+    """Package lines of group units (codes starting with 3)."""
     return pkg.filter_unit_prefix(scan_packages(spark, folder))
 
 
 def drop_zero_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Package lines whose amount is not exactly zero."""
     return pkg.drop_zero_amounts(scan_packages(spark, folder))
 
 
 def normalize_signs(spark: SparkSession, folder: str) -> DataFrame:
+    """Package lines with liability and result amounts negated."""
     return pkg.normalize_signs(scan_packages(spark, folder))
 
 
 def recode_result_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """Package lines with result accounts moved to flow F10."""
     return pkg.recode_result_flow(scan_packages(spark, folder))
 
 
 def project_package(spark: SparkSession, folder: str) -> DataFrame:
+    """Package lines in the close layout (month, unit, account, flow, audit id, partner, amount)."""
     return pkg.project_package(scan_packages(spark, folder))
 
 
@@ -170,10 +180,12 @@ def join_package_scope(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def map_scope_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Each scope line's scope name and reporting label (OTHER when unknown)."""
     return dims.map_scope_label(_raw(spark, folder, "scopes"), _labels(spark, folder))
 
 
 def zero_opening_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Scoped package rows with their period; the opening period's amounts zeroed."""
     return pkg.zero_opening_period(join_package_scope(spark, folder), YEAR, ZEROED_PERIOD)
 
 
@@ -183,15 +195,18 @@ def ytd_to_monthly(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vanished_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Close keys present in one month and gone the next, with the balance the movement reverses."""
     return mv.vanished_keys(join_package_scope(spark, folder), CLOSE_KEY, LAST_MONTH)
 
 
 def period_start(spark: SparkSession, folder: str) -> DataFrame:
+    """Each package month with its first day in the reporting year."""
     months = scan_packages(spark, folder).select("month").where("month IS NOT NULL").distinct()
     return months.selectExpr("month", f"{period_start_sql(YEAR, 'month')} AS pe")
 
 
 def round_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Package amounts rounded to cents, ties to the even cent."""
     return _raw(spark, folder, "packages").selectExpr(
         "source_file", f"CAST(p_amount AS {MONEY_SQL}) AS p_amount",
         f"{round_cents_sql('p_amount')} AS rounded",
@@ -253,10 +268,12 @@ _LINE_ID = ["source_file", "document_number", "item"]
 
 
 def conform_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger lines with the 32 close columns; absent optional columns as empty text."""
     return led.conform_ledger(scan_ledger(spark, folder)).select(*LEDGER_COLUMNS)
 
 
 def parse_posting_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ledger line's posting date read in any of the export forms."""
     return _parsed_ledger_raw(spark, folder).select(*_LINE_ID, "posting_date", "pe")
 
 
@@ -266,6 +283,7 @@ def _parsed_ledger_raw(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ledger line's three amounts read as exact decimals."""
     return _parsed_ledger_raw(spark, folder).selectExpr(
         *_LINE_ID, "amount_local_value AS amount_local", "amount_doc_value AS amount_doc",
         "gl_amount_value AS gl_amount",
@@ -273,12 +291,14 @@ def parse_amounts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_partner_code(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger partner codes with float rendering ('.0') removed."""
     return scan_ledger(spark, folder).selectExpr(
         *_LINE_ID, "trading_partner", f"{clean_partner_code_sql('trading_partner')} AS partner"
     )
 
 
 def default_partner(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger partners with 'nan' and missing partners set to the third party S9999."""
     partner = clean_partner_code_sql("trading_partner")
     return scan_ledger(spark, folder).selectExpr(
         *_LINE_ID, "trading_partner", f"{default_partner_sql(partner)} AS t1"
@@ -286,6 +306,7 @@ def default_partner(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_account_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ledger line with every consolidation account mapped to its local account."""
     lines = scan_ledger(spark, folder).select(*_LINE_ID, "gl_account")
     return dims.join_account_map(lines, scan_account_map(spark, folder))
 
@@ -297,10 +318,12 @@ def filter_month_cutoff(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedup_scope_first(spark: SparkSession, folder: str) -> DataFrame:
+    """The first scope line per unit and month, in sheet order."""
     return dims.dedup_scope_first(scan_scopes(spark, folder))
 
 
 def join_unit_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger lines with the posting company's scope attributes of the posting month."""
     lines = _parsed_ledger_raw(spark, folder).where("pe IS NOT NULL").select(
         *_LINE_ID, "company_code", "month"
     )
@@ -311,6 +334,7 @@ def join_unit_attributes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_partner_method(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger lines with the partner's consolidation method of the posting month."""
     lines = _parsed_ledger_raw(spark, folder).where("pe IS NOT NULL").selectExpr(
         *_LINE_ID, f"{clean_partner_code_sql('trading_partner')} AS partner", "month"
     )
@@ -319,74 +343,91 @@ def join_partner_method(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def project_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Readable ledger lines in the close layout with the fixed audit id and flow."""
     lines = _parsed_ledger_raw(spark, folder).where("pe IS NOT NULL AND amount_local_value IS NOT NULL")
     return led.project_ledger(lines)
 
 
 def ledger_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ledger value that stops the parse of a posting date or amount, for quarantine."""
     return led.bad_values(scan_ledger(spark, folder))
 
 
 # --- reports --------------------------------------------------------------
 
 def movements_by_scope_class(spark: SparkSession, folder: str) -> DataFrame:
+    """Movement totals per period, scope label and account class."""
     return reports.movements_by_scope_class(monthly_movements(spark, folder))
 
 
 def quarterly_movements(spark: SparkSession, folder: str) -> DataFrame:
+    """Movements summed per close key and quarter."""
     return reports.quarterly_movements(monthly_movements(spark, folder))
 
 
 def partner_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """YTD intercompany and third-party balances per month, unit, account and partner."""
     return reports.partner_balances(clean_package(spark, folder))
 
 
 def ledger_by_partner_method(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger lines and totals per posting month, unit and partner consolidation method."""
     return reports.ledger_by_partner_method(enrich_ledger(spark, folder))
 
 
 def reconciliation_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per unit and month: package movement, mapped and unmapped ledger, difference."""
     return reports.reconciliation_summary(monthly_movements(spark, folder), enrich_ledger(spark, folder))
 
 
 def reconcile_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month: package, ledger, unmapped and difference totals, which must tie."""
     moves, enriched = monthly_movements(spark, folder), enrich_ledger(spark, folder)
     return reports.reconcile_totals(moves, enriched, close.ledger_differences(moves, enriched))
 
 
 def top_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten largest month-grain differences of each month, for review."""
     return reports.top_differences(reconcile_month_grain(spark, folder))
 
 
 def late_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines posted outside the year or entered after their posting month closed."""
     return reports.late_postings(_parsed_ledger_raw(spark, folder), YEAR)
 
 
 def posting_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per company and posting month: late-entered lines and the longest entry delay."""
     return reports.posting_lag(_parsed_ledger_raw(spark, folder))
 
 
 def ledger_duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger rows that appear more than once, with their number of copies."""
     return reports.ledger_duplicate_lines(scan_ledger(spark, folder))
 
 
 def reversed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of documents that reverse each other, with their amounts and net."""
     return reports.reversed_documents(_parsed_ledger_raw(spark, folder))
 
 
 def approx_distinct_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct documents per company and posting month."""
     return reports.approx_distinct_documents(_parsed_ledger_raw(spark, folder))
 
 
 def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of absolute amounts per GL account."""
     return reports.approx_amount_quantiles(_parsed_ledger_raw(spark, folder))
 
 
 def scope_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Units whose scope label changes from one month to the next."""
     return reports.scope_changes(scan_scopes(spark, folder), _labels(spark, folder), LAST_MONTH)
 
 
 def movement_ytd_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Per unit and month: YTD total against the movements booked so far, and the gap."""
     scoped = join_package_scope(spark, folder).where(f"month BETWEEN 1 AND {LAST_MONTH}")
     return reports.movement_ytd_check(scoped, monthly_movements(spark, folder), LAST_MONTH)
 
@@ -394,6 +435,7 @@ def movement_ytd_check(spark: SparkSession, folder: str) -> DataFrame:
 # --- controls -------------------------------------------------------------
 
 def control_totals_packages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month: package rows read, cleaned and scoped, and the cleaned total."""
     scanned = scan_packages(spark, folder)
     clean = close.clean_package(scanned)
     scoped = dims.join_package_scope(clean, scan_scopes(spark, folder), _labels(spark, folder))
@@ -401,24 +443,29 @@ def control_totals_packages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def control_totals_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Per posting month: readable lines, companies, orders, amount and mapped rows."""
     return controls.control_totals_ledger(_parsed_ledger_raw(spark, folder), scan_account_map(spark, folder))
 
 
 def unmapped_ledger_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Local GL accounts without a consolidation account, with their lines and amounts."""
     return controls.unmapped_ledger_accounts(_parsed_ledger_raw(spark, folder), scan_account_map(spark, folder))
 
 
 def duplicate_account_mappings(spark: SparkSession, folder: str) -> DataFrame:
+    """Local accounts mapped more than once, with the ledger lines they multiply."""
     return controls.duplicate_account_mappings(_raw(spark, folder, "account_map"), scan_ledger(spark, folder))
 
 
 def dropped_rows_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows the close drops or leaves unreconciled, counted by reason."""
     return controls.dropped_rows_audit(
         _parsed_ledger_raw(spark, folder), enrich_ledger(spark, folder), clean_package(spark, folder), YEAR
     )
 
 
 def missing_scope_units(spark: SparkSession, folder: str) -> DataFrame:
+    """Units reporting or posting in a month without a scope line that month."""
     return controls.missing_scope_units(
         clean_package(spark, folder), _parsed_ledger_raw(spark, folder), scan_scopes(spark, folder)
     )
