@@ -36,7 +36,8 @@ from closekit.workspace import new_run_folder
 YEAR = close.DEFAULT_YEAR
 LAST_MONTH = 12
 ZEROED_PERIOD = date(YEAR, 1, 1)
-CUTOFF_EXAMPLE_MONTHS = 6
+# The single-step cutoff job keeps posting months 1..6, half of the close year.
+STEP_CUTOFF_MONTHS = 6
 
 
 # --- inputs ---------------------------------------------------------------
@@ -314,7 +315,7 @@ def join_account_map(spark: SparkSession, folder: str) -> DataFrame:
 def filter_month_cutoff(spark: SparkSession, folder: str) -> DataFrame:
     """Lines posted in months 1..6 of any year."""
     lines = _parsed_ledger_raw(spark, folder).select(*_LINE_ID, "pe")
-    return led.filter_month_cutoff(lines, CUTOFF_EXAMPLE_MONTHS)
+    return led.filter_month_cutoff(lines, STEP_CUTOFF_MONTHS)
 
 
 def dedup_scope_first(spark: SparkSession, folder: str) -> DataFrame:

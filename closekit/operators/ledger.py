@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from closekit.functions.amounts import is_bad_amount_sql, parse_amount_sql
 from closekit.functions.codes import clean_partner_code_sql, default_partner_sql
-from closekit.functions.dates import is_bad_posting_date_sql, parse_posting_date_sql
+from closekit.functions.dates import is_bad_posting_date_sql, parse_posting_date_sql, parse_slash_date_sql
 from closekit.schemas import (
     LEDGER_AMOUNTS,
     LEDGER_AUDIT_ID,
@@ -70,6 +70,11 @@ def with_parsed_values(df: DataFrame) -> DataFrame:
     return parsed.selectExpr("*", f"({bad}) AS bad", "month(pe) AS month")
 
 
+def with_entry_date(df: DataFrame) -> DataFrame:
+    """Add ``entry``: the entry date read as yyyy/M/d (null if unreadable), parsed once per line."""
+    return df.selectExpr("*", f"inline(array(named_struct('entry', {parse_slash_date_sql('entry_date')})))")
+
+
 def bad_values(df: DataFrame) -> DataFrame:
     """One row per unreadable value: source_file, document_number, item, column, value."""
     checks = ", ".join(

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closekit.functions.amounts import MONEY_SQL
-from closekit.functions.dates import parse_slash_date_sql
 from closekit.operators.dimensions import checked_broadcast, dedup_scope_first, label_of
+from closekit.operators.ledger import with_entry_date
 from closekit.operators.movements import ytd_balances
 from closekit.schemas import CLOSE_KEY, LEDGER_COLUMNS, THIRD_PARTY
 from closekit.workspace import new_run_folder
@@ -118,24 +118,24 @@ def top_differences(differences: DataFrame, top: int = 10) -> DataFrame:
 
 def late_postings(parsed: DataFrame, year: int) -> DataFrame:
     """Lines posted outside the year ('other_year') or entered after their posting month closed."""
-    entry = parse_slash_date_sql("entry_date")
     kind = (
         f"CASE WHEN year(pe) <> {year} THEN 'other_year' "
         "WHEN entry > last_day(pe) THEN 'late_entry' END"
     )
+    lines = parsed.where("pe IS NOT NULL").select(
+        "source_file", "document_number", "item", "company_code", "pe", "entry_date"
+    )
     return (
-        parsed.where("pe IS NOT NULL")
-        .selectExpr("source_file", "document_number", "item", "company_code", "pe", f"{entry} AS entry")
-        .selectExpr("*", f"{kind} AS kind")
+        with_entry_date(lines)
+        .selectExpr("source_file", "document_number", "item", "company_code", "pe", "entry", f"{kind} AS kind")
         .where("kind IS NOT NULL")
     )
 
 
 def posting_lag(parsed: DataFrame) -> DataFrame:
     """Per company and posting month: lines, lines entered after month end, longest delay in days."""
-    entry = parse_slash_date_sql("entry_date")
     return (
-        parsed.selectExpr("company_code", "pe", f"{entry} AS entry")
+        with_entry_date(parsed.select("company_code", "pe", "entry_date"))
         .where("pe IS NOT NULL AND entry IS NOT NULL")
         .groupBy("company_code", F.expr("trunc(pe, 'MM') AS period"))
         .agg(
