@@ -168,9 +168,14 @@ def third_party_residual(spark: SparkSession, folder: str) -> DataFrame:
     return _residual(scan_packages(spark, folder))
 
 
+def _package_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Scanned package lines that can pass the close's filters, pruned already in the scan."""
+    return src.scan_packages(pkg.pushable_total_filter(_raw(spark, folder, "packages")))
+
+
 def clean_package(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned package rows of every month (totals, signs, flows, third-party residuals)."""
-    return close.clean_package(scan_packages(spark, folder))
+    return close.clean_package(_package_totals(spark, folder))
 
 
 def join_package_scope(spark: SparkSession, folder: str) -> DataFrame:
@@ -231,7 +236,7 @@ def monthly_movements(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly movements of the 2020 close, months 1..12, after checking the month files."""
     _check_month_files(spark, folder)
     return close.monthly_movements(
-        scan_packages(spark, folder), scan_scopes(spark, folder), _labels(spark, folder),
+        _package_totals(spark, folder), scan_scopes(spark, folder), _labels(spark, folder),
         YEAR, LAST_MONTH, ZEROED_PERIOD,
     )
 
@@ -499,7 +504,7 @@ def movements_month_by_month(spark: SparkSession, folder: str) -> DataFrame:
     _check_month_files(spark, folder)
     run = _run_folder(spark, "monthly")
     return run_months(
-        spark, scan_packages(spark, folder), scan_scopes(spark, folder), _labels(spark, folder),
+        spark, _package_totals(spark, folder), scan_scopes(spark, folder), _labels(spark, folder),
         f"{run}/state", f"{run}/movements", LAST_MONTH, YEAR, ZEROED_PERIOD,
     )
 

@@ -140,6 +140,20 @@ def package_total_filter_sql() -> str:
     ])
 
 
+def pushable_total_filter(raw: DataFrame) -> DataFrame:
+    """The prefix rules of the close stated on the raw package columns, before empty tokens are read.
+
+    Neither '' nor 'NA' starts with a kept prefix, so a raw line failing one
+    of these can never pass the close's filters. Stated on the file's own
+    columns, they reach the Parquet scan as pushed filters and let it skip
+    row groups; the full filters still run after the scan.
+    """
+    classes = " OR ".join(f"startswith(d_ac, '{c}')" for c in ACCOUNT_CLASSES)
+    return raw.where(
+        f"startswith(d_ru, '{GROUP_UNIT_PREFIX}') AND startswith(d_fl, 'F') AND ({classes})"
+    )
+
+
 def select_package_totals(df: DataFrame) -> DataFrame:
     """Apply every row filter of the close (one predicate, evaluated in one pass)."""
     return df.where(package_total_filter_sql())

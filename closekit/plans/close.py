@@ -145,7 +145,9 @@ def enrich_ledger(
     row of the company and of the partner add the unit attributes and the
     partner's method.
     """
-    parsed = readable_ledger(ledger)
+    # A line without a posting date drops; stated on the raw column too, the
+    # test reaches the Parquet scan.
+    parsed = readable_ledger(ledger.where("posting_date IS NOT NULL"))
     lines = parsed.where("pe IS NOT NULL AND NOT bad")
     lines = filter_month_cutoff(lines, max_months)
     lines = join_account_map(lines, account_map)
