@@ -575,3 +575,8 @@ def control_totals(spark: SparkSession, folder: str) -> DataFrame:
     return controls.control_totals(
         control_totals_packages(spark, folder), control_totals_ledger(spark, folder), YEAR
     )
+
+
+def intercompany_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month and pair of group units, intercompany positions that do not eliminate."""
+    return reports.intercompany_mismatches(clean_package(spark, folder))

@@ -15,7 +15,8 @@ from closekit.functions.amounts import MONEY_SQL
 from closekit.operators.dimensions import checked_broadcast, dedup_scope_first, label_of
 from closekit.operators.ledger import with_entry_date
 from closekit.operators.movements import ytd_balances
-from closekit.schemas import CLOSE_KEY, LEDGER_COLUMNS, THIRD_PARTY
+from closekit.operators.packages import starts_with_any_sql
+from closekit.schemas import CLOSE_KEY, LEDGER_COLUMNS, NEGATED_CLASSES, THIRD_PARTY
 from closekit.workspace import new_run_folder
 
 DIFFERENCE_KEY = [*CLOSE_KEY, "pe"]
@@ -286,3 +287,28 @@ def unbalanced_documents(parsed: DataFrame) -> DataFrame:
         )
         .where("balance <> 0 OR unreadable_lines > 0")
     )
+
+
+def intercompany_mismatches(clean: DataFrame) -> DataFrame:
+    """Per month and pair of group units, their positions with each other and what fails to eliminate.
+
+    In reported signs a receivable of unit A on partner B and the payable of
+    B on partner A (likewise revenue and expense) sum to zero, so the net of
+    the two sides is what the intercompany elimination would leave. The
+    cleaned rows carry liability and result amounts negated; they are turned
+    back to reported signs here. Third-party residuals (S9999) are not
+    intercompany. One row per unordered pair present on either side, with
+    ``unit_a`` the lower code; a unit reporting on itself is a pair of one.
+    """
+    reported = f"CASE WHEN {starts_with_any_sql('ac', NEGATED_CLASSES)} THEN -p_amount ELSE p_amount END"
+    lines = clean.where(f"t1 <> '{THIRD_PARTY}' AND t1 IS NOT NULL AND ru IS NOT NULL").selectExpr(
+        "month", "least(ru, t1) AS unit_a", "greatest(ru, t1) AS unit_b",
+        f"CASE WHEN ru <= t1 THEN coalesce({reported}, 0) ELSE 0 END AS a_side",
+        f"CASE WHEN ru > t1 THEN coalesce({reported}, 0) ELSE 0 END AS b_side",
+    )
+    return (
+        lines.groupBy("month", "unit_a", "unit_b")
+        .agg(_sum("a_side", "a_on_b"), _sum("b_side", "b_on_a"))
+        .selectExpr("month", "unit_a", "unit_b", "a_on_b", "b_on_a",
+                    f"CAST(a_on_b + b_on_a AS {MONEY_SQL}) AS unmatched")
+    )
