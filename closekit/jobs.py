@@ -580,3 +580,8 @@ def control_totals(spark: SparkSession, folder: str) -> DataFrame:
 def intercompany_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """Per month and pair of group units, intercompany positions that do not eliminate."""
     return reports.intercompany_mismatches(clean_package(spark, folder))
+
+
+def package_ledger_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month of 2020, units that send a package but post no ledger lines, or the other way round."""
+    return controls.package_ledger_coverage(clean_package(spark, folder), _parsed_ledger_raw(spark, folder), YEAR)

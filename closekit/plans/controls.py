@@ -148,3 +148,31 @@ def control_totals(packages_totals: DataFrame, ledger_totals: DataFrame, year: i
         "coalesce(period, _period) AS period", "rows_read", "rows_clean", "amount_clean", "rows_scoped",
         "ledger_lines", "ledger_companies", "ledger_orders", "ledger_amount", "ledger_rows_mapped",
     )
+
+
+def package_ledger_coverage(clean: DataFrame, parsed: DataFrame, year: int) -> DataFrame:
+    """Per month of the year, units with package rows but no ledger lines, or the other way round.
+
+    Package side: cleaned package rows of the month. Ledger side: lines with
+    a readable posting date in that month of the reporting year. Both sides
+    are counted per (month, unit) first, so the full join compares one row
+    per unit and month.
+    """
+    package = (
+        clean.where("month IS NOT NULL AND ru IS NOT NULL")
+        .groupBy("month", F.col("ru").alias("unit"))
+        .agg(F.expr("count(*) AS package_rows"))
+    )
+    ledger = (
+        parsed.where(f"year(pe) = {year}")
+        .groupBy(F.expr("month(pe) AS l_month"), F.col("company_code").alias("l_unit"))
+        .agg(F.expr("count(*) AS ledger_lines"))
+    )
+    return (
+        package.join(ledger, F.expr("month = l_month AND unit = l_unit"), "full")
+        .where("package_rows IS NULL OR ledger_lines IS NULL")
+        .selectExpr(
+            "coalesce(month, l_month) AS month", "coalesce(unit, l_unit) AS unit",
+            "coalesce(package_rows, 0) AS package_rows", "coalesce(ledger_lines, 0) AS ledger_lines",
+        )
+    )

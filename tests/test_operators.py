@@ -64,3 +64,20 @@ def test_joins_fan_out_or_take_the_first_row_and_null_keys_never_match(spark):
     scoped = dims.join_package_scope(clean, scopes, labels).collect()
     # A unit listed twice doubles the package row.
     assert sorted(r.scope for r in scoped) == ["N", "S"]
+
+
+def test_package_ledger_coverage_lists_one_sided_units(spark):
+    from closekit.operators.ledger import with_parsed_values
+    from closekit.plans import controls
+
+    clean = spark.createDataFrame(
+        [(3, "3001", "A1", "F20", "0LIA01", "S9999", 5), (3, "3002", "A1", "F20", "0LIA01", "S9999", 1)],
+        "month int, ru string, ac string, fl string, au string, t1 string, p_amount int")
+    ledger = with_parsed_values(src.scan_ledger(b.ledger(spark, [
+        {"company_code": "3001", "posting_date": "2020/03/02", "amount_local": "1"},
+        {"company_code": "3003", "posting_date": "2020/03/09", "amount_local": "1"},
+        {"company_code": "3003", "posting_date": "2020/03/10", "amount_local": "1"},
+        {"company_code": "3002", "posting_date": "2021/03/01", "amount_local": "1"},
+    ])))
+    got = sorted(tuple(r) for r in controls.package_ledger_coverage(clean, ledger, 2020).collect())
+    assert got == [(3, "3002", 1, 0), (3, "3003", 0, 2)]
