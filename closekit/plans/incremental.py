@@ -7,10 +7,11 @@ finished month, its YTD balances and a completion marker, so a run that
 stops between months resumes after the last finished month, and rerunning a
 finished month replaces that month's rows.
 
-Writes per step, in order: the month's movements (``<output>/month=m``),
-its YTD balances (``<state>/ytd/month=m``), then its marker
-(``<state>/done/month=m``). A stop before the marker leaves the month
-unfinished; its rerun overwrites the movements, so no month appears twice.
+Writes per step, in order: the month's YTD balances
+(``<state>/ytd/month=m``), its movements (``<output>/month=m``, computed
+from the written balances, so the month's lines are read once), then its
+marker (``<state>/done/month=m``). A stop before the marker leaves the month
+unfinished; its rerun overwrites both, so no month appears twice.
 """
 
 from __future__ import annotations
@@ -51,19 +52,17 @@ def finished_months(spark: SparkSession, state: str) -> list[int]:
 
 
 def month_movements(
-    current: DataFrame,
+    current_ytd: DataFrame,
     previous_ytd: DataFrame | None,
     month: int,
     year: int,
-) -> tuple[DataFrame, DataFrame]:
-    """Movements of ``month`` and its YTD balances from the month's scoped, zeroed rows.
+) -> DataFrame:
+    """Movements of ``month`` from its YTD balances and the previous month's.
 
-    ``previous_ytd`` holds (month, key..., ytd) of the month before (None in
-    the first month). One aggregation: the previous balances enter as
-    negative current amounts of the month.
+    Both hold (month, key..., ytd); ``previous_ytd`` is None in the first
+    month. One aggregation: the previous balances enter as the prior side.
     """
-    ytd = ytd_balances(current, CLOSE_KEY)
-    rows = ytd.selectExpr("month", *CLOSE_KEY, "ytd AS p_amount")
+    rows = current_ytd.selectExpr("month", *CLOSE_KEY, "ytd AS p_amount")
     if previous_ytd is not None:
         rows = rows.unionByName(previous_ytd.selectExpr("month", *CLOSE_KEY, "ytd AS p_amount"))
     pairs = month_pairs(rows, CLOSE_KEY, last_month=month, first_month=month)
@@ -72,7 +71,7 @@ def month_movements(
         f"{period_start_sql(year, 'month')} AS pe",
         f"{round_cents_sql(f'CAST(coalesce(cur, 0) - coalesce(prev, 0) AS {MONEY_SQL})')} AS p_amount",
     ).where("p_amount <> 0")
-    return moves.select(*MOVEMENT_COLUMNS), ytd
+    return moves.select(*MOVEMENT_COLUMNS)
 
 
 def close_month(
@@ -94,15 +93,22 @@ def close_month(
         small=small,
     )
     current = zero_opening_period(rows, year, zeroed_period)
-    previous = _read_or_none(spark, f"{state}/ytd/month={month - 1}") if month > 1 else None
-    if previous is not None:
-        previous = previous.withColumn("month", F.lit(month - 1))
-    moves, ytd = month_movements(current, previous, month, year)
-    moves.write.mode("overwrite").parquet(f"{output}/month={month}")
-    ytd.drop("month").write.mode("overwrite").parquet(f"{state}/ytd/month={month}")
+    balances = ytd_balances(current, CLOSE_KEY)
+    balances.drop("month").write.mode("overwrite").parquet(f"{state}/ytd/month={month}")
+    ytd = _kept_ytd(spark, state, month)
+    if ytd is None:  # a month without lines leaves nothing to read back
+        ytd = balances
+    previous = _kept_ytd(spark, state, month - 1) if month > 1 else None
+    month_movements(ytd, previous, month, year).write.mode("overwrite").parquet(f"{output}/month={month}")
     spark.range(1).selectExpr(f"{month} AS month").write.mode("overwrite").parquet(f"{state}/done/month={month}")
 
 
+def _kept_ytd(spark: SparkSession, state: str, month: int) -> DataFrame | None:
+    """The YTD balances kept for ``month``, with the month as a column; None if never written."""
+    kept = _read_or_none(spark, f"{state}/ytd/month={month}")
+    return None if kept is None else kept.withColumn("month", F.lit(month))
+
+
 def run_months(
     spark: SparkSession,
     packages: DataFrame,
