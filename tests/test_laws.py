@@ -70,10 +70,12 @@ def test_enrichment_keeps_lines_when_the_map_is_unique(spark, small_dir):
     unique_map = jobs.scan_account_map(spark, small_dir).dropDuplicates(["gl_account"])
     enriched = close.enrich_ledger(jobs.scan_ledger(spark, small_dir), unique_map, jobs.scan_scopes(spark, small_dir),
                                    src.read_table(spark, small_dir, "scope_labels"))
-    kept = jobs.filter_month_cutoff(spark, small_dir)  # months 1..6
     within = jobs._parsed_ledger_raw(spark, small_dir).where("pe IS NOT NULL AND NOT bad AND month(pe) <= 12")
     assert enriched.count() == within.count()
-    assert kept.count() <= within.count()
+    # With the map as given, each line comes out once per mapping of its account.
+    fan = jobs.scan_account_map(spark, small_dir).groupBy("gl_account").count()
+    expected = within.join(fan, "gl_account", "left").selectExpr("sum(coalesce(count, 1))").first()[0]
+    assert jobs.enrich_ledger(spark, small_dir).count() == expected
 
 
 def _multisets(d: dict) -> dict:
