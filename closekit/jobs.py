@@ -29,7 +29,7 @@ from closekit.schemas import CLOSE_KEY, LEDGER_COLUMNS, SCOPE_ATTRIBUTES, output
 from closekit.sources import outputs
 from closekit.sources import tables as src
 from closekit.sources.workbooks import workbooks_to_convert
-from closekit.streaming.ledger import enrich_stream, read_ledger_stream, totals_stream
+from closekit.streaming.ledger import enrich_stream, read_ledger_stream, read_running_totals, totals_stream
 from closekit.streaming.packages import movements_stream, read_package_stream
 from closekit.workspace import new_run_folder
 
@@ -526,7 +526,7 @@ def ledger_stream_totals(spark: SparkSession, folder: str) -> DataFrame:
     run = _run_folder(spark, "ledger-totals")
     stream = read_ledger_stream(spark, folder, "{ledger.parquet}")
     totals_stream(stream, f"{run}/totals", f"{run}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{run}/totals")
+    return read_running_totals(spark, f"{run}/totals")
 
 
 def package_stream_movements(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from closekit import jobs
 from closekit.plans import close
 from closekit.plans.incremental import read_movements
 from closekit.sources import tables as src
-from closekit.streaming.ledger import enrich_stream, read_ledger_stream, totals_stream
+from closekit.streaming.ledger import enrich_stream, read_ledger_stream, read_running_totals, totals_stream
 from closekit.streaming.packages import movements_stream, read_package_stream
 from conftest import rows_of_spark
 
@@ -60,7 +60,7 @@ def test_ledger_totals_stream_across_a_restart(spark, small_dir, ledger_files):
                   f"{base}/out", f"{base}/ckpt").awaitTermination()
     lines = jobs.project_ledger(spark, small_dir).selectExpr("ru", "month(pe) AS month", "p_amount")
     want = lines.groupBy("ru", "month").agg({"*": "count", "p_amount": "sum"})
-    assert rows_of_spark(spark.read.parquet(f"{base}/out").select("ru", "month", "lines", "amount")) == \
+    assert rows_of_spark(read_running_totals(spark, f"{base}/out")) == \
         rows_of_spark(want.select("ru", "month", "count(1)", "sum(p_amount)"))
 
 
