@@ -10,6 +10,7 @@ did not learn from.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import Any
 
 import numpy as np
 import pandas as pd
@@ -32,7 +33,7 @@ CALIBRATION = 20
 #: Words convolved at once.
 STRETCH = 65_536
 
-Model = dict[str, np.ndarray]
+Model = dict[str, Any]
 
 
 def features(text: str | None) -> np.ndarray:
@@ -70,7 +71,10 @@ def _logit(model: Model, text: str | None) -> float:
 
 
 def train(texts: list[str], labels: np.ndarray, languages: list[str | None], epochs: int = 12, rate: float = 0.1) -> Model:
-    """Learn filters on four fifths of the texts and calibrate scores and thresholds on the rest."""
+    """Learn filters on four fifths of the texts, and calibrate thresholds on the rest.
+
+    `middle` is the logit that a score of one half stands for.
+    """
     random = np.random.default_rng(10)
     order = random.permutation(len(texts))
     learn, check = order[len(order) // 5 :], order[: len(order) // 5]
@@ -111,7 +115,10 @@ def train(texts: list[str], labels: np.ndarray, languages: list[str | None], epo
                     move(f"filter{width}", step, x.T * back[some])
                     for word in np.unique(at[at > 0]):
                         move("embedding", word, (at == word).any(axis=0) @ to_words)
-    return model | calibrated(model, [texts[n] for n in check], labels[check], [languages[n] for n in check])
+    logits = np.array([_logit(model, text) for text in texts])
+    model["middle"] = best_threshold(logits, labels) if 0 < labels.sum() < len(labels) else 0.0
+    model["thresholds"] = calibrated(logits[check] - model["middle"], labels[check], [languages[n] for n in check])
+    return model
 
 
 def best_threshold(logits: np.ndarray, labels: np.ndarray) -> float:
@@ -123,18 +130,14 @@ def best_threshold(logits: np.ndarray, labels: np.ndarray) -> float:
     return float((ranked[n] + ranked[min(n + 1, len(order) - 1)]) / 2)
 
 
-def calibrated(model: Model, texts: list[str], labels: np.ndarray, languages: list[str | None]) -> dict:
-    """The logit that a score of one half stands for, and the thresholds by language, as scores."""
-    logits = np.array([_logit(model, text) for text in texts])
-    if not 0 < labels.sum() < len(labels):
-        return {"middle": 0.0, "thresholds": {}}
-    middle = best_threshold(logits, labels)
+def calibrated(logits: np.ndarray, labels: np.ndarray, languages: list[str | None]) -> dict[str, float]:
+    """The score from which each language's documents are toxic, where enough toxic ones are known."""
     thresholds = {}
     for language in {x for x in languages if x}:
         own = np.array([x == language for x in languages])
         if CALIBRATION <= labels[own].sum() < own.sum():
-            thresholds[language] = float(sigmoid(best_threshold(logits[own], labels[own]) - middle))
-    return {"middle": middle, "thresholds": thresholds}
+            thresholds[language] = float(sigmoid(best_threshold(logits[own], labels[own])))
+    return thresholds
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
