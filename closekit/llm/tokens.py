@@ -8,10 +8,12 @@ the ids of the pieces are joined. The ids equal those of the whole text.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from unicodedata import normalize
 
 import numpy as np
 from pyspark.sql import Column
@@ -20,7 +22,7 @@ from tokenizers import Tokenizer
 
 #: Ids as they are stored and checksummed.
 ID_TYPE = np.dtype("<u4")
-#: Pieces that a worker remembers before it starts anew (about 200 bytes each).
+#: Pieces that a worker remembers (about 200 bytes each); of those, it forgets what it has not met lately.
 REMEMBERED = 700_000
 #: Characters of text whose new pieces are encoded in one call.
 CHUNK = 500_000
@@ -36,12 +38,19 @@ class TextEncoder:
     _WORD = re.compile(r"\s*\S+|\s+")
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
+        parts = json.loads(definition)
+        steps = (parts["normalizer"] or {}).get("normalizers", [])
+        # normalizing here, a whole text at a time, is faster; blanks don't matter to such a tokenizer
+        self._lowers = [step["type"] for step in steps] == ["NFC", "Replace", "Lowercase"]
+        if self._lowers:
+            parts["normalizer"] = None
+        self._tokenizer = Tokenizer.from_str(json.dumps(parts))
         self._tokenizer.encode_special_tokens = True
         # a tokenizer that marks word ends has no tokens for blanks
         self._blank = "" if "</w>" in definition else " "
         self._separator = self._encode(" " + SEPARATOR)
         self._known: dict[str, bytes] = {}
+        self._before: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
@@ -72,6 +81,9 @@ class TextEncoder:
         size = 0
         for text in texts:
             text = text or ""
+            if self._lowers:
+                # character by character, so that a capital sigma never becomes a final one
+                text = normalize("NFC", text).replace("\u03a3", "\u03c3").lower()
             waiting.append(self._encode(text).tobytes() if SEPARATOR in text else self._pieces(text))
             size += len(text)
             if size > CHUNK:
@@ -80,9 +92,12 @@ class TextEncoder:
         yield from self._join(waiting)
 
     def _join(self, waiting: list[list[str] | bytes]) -> Iterator[bytes]:
-        if len(self._known) > REMEMBERED:
-            self._known.clear()
+        if len(self._known) > REMEMBERED // 2:
+            self._before, self._known = self._known, {}
         new = set().union(*(x for x in waiting if isinstance(x, list))).difference(self._known)
+        again = {piece: self._before[piece] for piece in new if piece in self._before}
+        self._known.update(again)
+        new.difference_update(again)
         if new:
             self._learn(list(new))
         for x in waiting:
