@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 #: Ids as they are stored and checksummed.
 ID_TYPE = np.dtype("<u4")
 #: Pieces that a worker remembers (about 200 bytes each); of those, it forgets what it has not met lately.
-REMEMBERED = 700_000
+REMEMBERED = 1_500_000
 #: Characters of text whose new pieces are encoded in one call.
 CHUNK = 500_000
 #: Stands between pieces that are encoded together; texts that hold it are encoded as they are.
@@ -35,6 +35,7 @@ class TextEncoder:
 
     #: White space before a blank: such runs are tokens of their own and must stay together.
     _RUN = re.compile(r"\s ")
+    _ASCII_RUNS = ("  ", "\n ", "\t ", "\r ", "\v ", "\f ")
     _WORD = re.compile(r"\s*\S+|\s+")
 
     def __init__(self, definition: str):
@@ -56,20 +57,23 @@ class TextEncoder:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
 
     def _pieces(self, text: str) -> list[str]:
-        if self._blank and self._RUN.search(text):
-            return self._WORD.findall(text)
-        first, *rest = text.split(" ")
-        return [first, *[self._blank + piece for piece in rest]] if self._blank else [first, *rest]
+        """A text cut before its blanks. The blank is left out; pieces that had none start with SEPARATOR."""
+        if not self._blank:
+            return text.split(" ")
+        if any(run in text for run in self._ASCII_RUNS) if text.isascii() else self._RUN.search(text):
+            return [SEPARATOR + piece for piece in self._WORD.findall(text)]
+        pieces = text.split(" ")
+        pieces[0] = SEPARATOR + pieces[0]
+        return pieces
 
     def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces: those that start with one blank together, cut at the separators."""
-        if self._blank:
-            for piece in pieces:
-                if piece[:1] != " " or piece[1:2].isspace() or len(piece) == 1:
-                    self._known[piece] = self._encode(piece).tobytes()
-            pieces = [piece for piece in pieces if piece not in self._known]
+        """Encode new pieces: those that follow a blank together, cut at the separators."""
+        for piece in pieces:
+            if piece[:1] == SEPARATOR:
+                self._known[piece] = self._encode(piece[1:]).tobytes()
+        pieces = [piece for piece in pieces if piece[:1] != SEPARATOR]
         after = "" if self._blank else " "
-        ids = self._encode("".join(f"{piece} {SEPARATOR}{after}" for piece in pieces))
+        ids = self._encode("".join(f"{self._blank}{piece} {SEPARATOR}{after}" for piece in pieces))
         ends = np.flatnonzero(ids == self._separator[-1]) + 1
         starts, width, blob = np.r_[0, ends][:-1] * 4, 4 * len(self._separator), ids.tobytes()
         for piece, start, end in zip(pieces, starts.tolist(), (ends * 4 - width).tolist(), strict=True):
