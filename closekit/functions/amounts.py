@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 MONEY_SQL = "DECIMAL(38, 6)"
 
 # A plain decimal number once commas are gone: optional sign, digits, at most one point.
-DECIMAL_NUMBER = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\\z"
 
 
 def _number_text(c: str) -> str:

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-YMD_SLASH = "^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})$"
-DMY_SLASH = "^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-YMD_DASH = "^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
+# \\z is the end of the text; $ would also allow a line break after it.
+YMD_SLASH = r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})\\z"
+DMY_SLASH = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\\z"
+YMD_DASH = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\\z"
 
 
 def _form_sql(text: str, pattern: str, order: tuple[int, int, int]) -> str:

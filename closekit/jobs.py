@@ -42,25 +42,9 @@ STEP_CUTOFF_MONTHS = 6
 
 # --- inputs ---------------------------------------------------------------
 
-_TABLES: dict[tuple[SparkSession, str, str], DataFrame] = {}
-
-
 def _raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table as read, shared by the jobs of one session.
-
-    A DataFrame holds only the plan and the file listing, so reusing it saves
-    listing and footer reads; the tables of a folder are inputs a job never
-    changes.
-    """
-    key = (spark, folder.rstrip("/"), name)
-    if key not in _TABLES:
-        table = src.read_table(spark, folder, name)
-        _TABLES[key] = src.spread(table) if name in _FACT_TABLES else table
-    return _TABLES[key]
-
-
-# Tables whose per-line work is worth spreading over all cores.
-_FACT_TABLES = ("ledger", "packages")
+    """The table as it is now: files that arrived since the last call are in it."""
+    return src.read_table(spark, folder, name)
 
 
 def scan_packages(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,24 +52,14 @@ def scan_packages(spark: SparkSession, folder: str) -> DataFrame:
     return src.scan_packages(_raw(spark, folder, "packages"))
 
 
-def _shared(spark: SparkSession, folder: str, name: str, build) -> DataFrame:
-    """A derived dimension, built once per session and folder like the tables it reads."""
-    key = (spark, folder.rstrip("/"), name)
-    if key not in _TABLES:
-        _TABLES[key] = build()
-    return _TABLES[key]
-
-
 def scan_scopes(spark: SparkSession, folder: str) -> DataFrame:
     """Scope lines with their month, in sheet order."""
-    return _shared(spark, folder, "scan_scopes", lambda: src.scan_scopes(_raw(spark, folder, "scopes")))
+    return src.scan_scopes(_raw(spark, folder, "scopes"))
 
 
 def scan_account_map(spark: SparkSession, folder: str) -> DataFrame:
     """The account map as (gl_account, ac)."""
-    return _shared(
-        spark, folder, "scan_account_map", lambda: src.scan_account_map(_raw(spark, folder, "account_map"))
-    )
+    return src.scan_account_map(_raw(spark, folder, "account_map"))
 
 
 def scan_ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -221,15 +195,9 @@ def round_amounts(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- the close ------------------------------------------------------------
 
-_MONTHS_CHECKED: set[tuple[SparkSession, str, int]] = set()
-
-
 def _check_month_files(spark: SparkSession, folder: str, months: int = LAST_MONTH) -> None:
-    """Fail unless each month has one package and one scope file; checked once per session and folder."""
-    key = (spark, folder.rstrip("/"), months)
-    if key not in _MONTHS_CHECKED:
-        checks.assert_month_files(month_from_filename(spark, folder), months)
-        _MONTHS_CHECKED.add(key)
+    """Fail unless each month has one package and one scope file."""
+    checks.assert_month_files(month_from_filename(spark, folder), months)
 
 
 def monthly_movements(spark: SparkSession, folder: str) -> DataFrame:
@@ -499,16 +467,48 @@ def close_run(spark: SparkSession, folder: str) -> DataFrame:
     return run_close(spark, inputs, _run_folder(spark, "close"), mode=0, max_months=LAST_MONTH, year=YEAR)
 
 
-def movements_month_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    """Close the year one month at a time with kept YTD state; all months' movements."""
+def movements_month_by_month(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """Close the year one month at a time with kept YTD state; all months' movements.
+
+    ``run`` is the folder of the state and the movements. A call with the
+    folder of a stopped run goes on after its last finished month.
+    """
     _check_month_files(spark, folder)
-    run = _run_folder(spark, "monthly")
+    run = run or _run_folder(spark, "monthly")
     return run_months(
         spark, _package_totals(spark, folder), scan_scopes(spark, folder), _labels(spark, folder),
         f"{run}/state", f"{run}/movements", LAST_MONTH, YEAR, ZEROED_PERIOD,
     )
 
 
+def movements_2021(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly movements of 2021, January in full, written as the year's CSV output and returned.
+
+    The packages are taken as the package files of 2021.
+    """
+    year = YEAR + 1
+    scopes = _raw(spark, folder, "scopes_2021")
+    checks.assert_month_files(src.source_months(_raw(spark, folder, "packages"), scopes), LAST_MONTH)
+    moves = close.monthly_movements(
+        _package_totals(spark, folder), src.scan_scopes(scopes), _labels(spark, folder), year, LAST_MONTH
+    )
+    target = f"{_run_folder(spark, 'outputs')}/{output_names(year)['movements']}"
+    outputs.write_csv_output(moves, target)
+    return outputs.read_csv_output(spark, target, outputs.MOVEMENTS_SCHEMA)
+
+
+def one_sided_reversals(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger lines, late ones included, whose reversal document doesn't name them back or doesn't exist."""
+    late = src.scan_ledger(_raw(spark, folder, "ledger_late"))
+    return reports.one_sided_reversals(scan_ledger(spark, folder).unionByName(late))
+
+
+def scope_method_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Units whose method or ownership figures change from one month to the next, over both years."""
+    next_year = src.scan_scopes(_raw(spark, folder, "scopes_2021"))
+    return reports.scope_method_changes({YEAR: scan_scopes(spark, folder), YEAR + 1: next_year})
+
+
 def ledger_stream_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     """Enrich the ledger read as a stream of files; the sink's rows once the stream has run."""
     run = _run_folder(spark, "ledger-stream")

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+KINDS = ("package", "scope")
+
+
 def month_file_counts(files: DataFrame, months: int = 12) -> DataFrame:
     """Per kind ('package', 'scope') and month 1..months: distinct files and whether there is exactly one.
 
@@ -28,9 +31,9 @@ def month_file_counts(files: DataFrame, months: int = 12) -> DataFrame:
     )
 
 
-def assert_month_files(files: DataFrame, months: int) -> None:
-    """Raise when a month in 1..months lacks a package or scope file, or has two."""
-    bad = month_file_counts(files, months).where("NOT ok").orderBy("kind", "month").collect()
+def assert_month_files(files: DataFrame, months: int, kinds: tuple[str, ...] = KINDS) -> None:
+    """Raise when a month in 1..months lacks a file of one of the kinds, or has two."""
+    bad = month_file_counts(files, months).where("NOT ok").where(F.col("kind").isin(*kinds)).orderBy("kind", "month").collect()
     if bad:
         detail = ", ".join(f"{r['kind']} month {r['month']}: {r['files']} files" for r in bad)
         raise ValueError(f"month files are not one per month: {detail}")

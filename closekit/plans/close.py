@@ -58,9 +58,8 @@ DEFAULT_YEAR = 2020
 DIFFERENCE_KEY = [*CLOSE_KEY, "pe"]
 
 
-def default_zeroed_period(year: int) -> date:
-    """The opening period whose YTD is zeroed before it serves as a baseline: January."""
-    return date(year, 1, 1)
+# The opening period, whose YTD is zeroed before it serves as a baseline. January of other years counts in full.
+OPENING_PERIOD = date(2020, 1, 1)
 
 
 def clean_package(packages: DataFrame) -> DataFrame:
@@ -112,10 +111,10 @@ def monthly_movements(
     """Monthly movements per close key and period, rounded to cents, zeros dropped.
 
     Y(m, k) per key k = (ru, ac, fl, au, t1, scope); rows with a null audit
-    id are left out. The zeroed period (January by default) has balance 0, so
+    id are left out. The zeroed period (OPENING_PERIOD by default) has balance 0, so
     February's movement is its whole YTD and January books nothing.
     """
-    zeroed_period = default_zeroed_period(year) if zeroed_period is None else zeroed_period
+    zeroed_period = OPENING_PERIOD if zeroed_period is None else zeroed_period
     scoped = scoped_packages(packages, scopes, labels, max_months)
     stamped = zero_opening_period(scoped, year, zeroed_period)
     moves = ytd_to_monthly(stamped, CLOSE_KEY, last_month=max_months)

@@ -5,7 +5,7 @@ its YTD balances Y(m, ·), takes Y(m−1, ·) from the state kept by the step
 before, and writes month m's movements. The state folder holds, per
 finished month, its YTD balances and a completion marker, so a run that
 stops between months resumes after the last finished month, and rerunning a
-finished month replaces that month's rows.
+finished month replaces that month's rows and reopens the later months.
 
 Writes per step, in order: the month's YTD balances
 (``<state>/ytd/month=m``), its movements (``<output>/month=m``, computed
@@ -26,7 +26,7 @@ from closekit.functions.amounts import MONEY_SQL, round_cents_sql
 from closekit.functions.dates import period_start_sql
 from closekit.operators.movements import month_pairs, ytd_balances
 from closekit.operators.packages import zero_opening_period
-from closekit.plans.close import DEFAULT_YEAR, default_zeroed_period, dimensions_fit, scoped_packages
+from closekit.plans.close import DEFAULT_YEAR, OPENING_PERIOD, dimensions_fit, scoped_packages
 from closekit.schemas import CLOSE_KEY, MOVEMENT_COLUMNS
 
 
@@ -43,12 +43,23 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def finished_months(spark: SparkSession, state: str) -> list[int]:
-    """Months whose step completed, in order."""
+def _markers(spark: SparkSession, state: str) -> dict[int, tuple[str, str]]:
+    """Per month closed so far: its run, and the run of the month before that it built on."""
     done = _read_or_none(spark, f"{state}/done")
-    if done is None:
-        return []
-    return sorted(r["month"] for r in done.select("month").distinct().collect())
+    return {} if done is None else {r["month"]: (r["run"], r["built_on"]) for r in done.collect()}
+
+
+def finished_months(spark: SparkSession, state: str) -> list[int]:
+    """Months 1, 2, ... that are closed and up to date.
+
+    A month that was closed before its predecessor was closed anew has an
+    outdated baseline, so it and all later months count as open again.
+    """
+    markers, months, run = _markers(spark, state), [], ""
+    while (month := len(months) + 1) in markers and markers[month][1] == run:
+        run = markers[month][0]
+        months.append(month)
+    return months
 
 
 def month_movements(
@@ -87,7 +98,7 @@ def close_month(
     small: bool | None = None,
 ) -> None:
     """Close one month from its package lines and the previous month's kept YTD."""
-    zeroed_period = default_zeroed_period(year) if zeroed_period is None else zeroed_period
+    zeroed_period = OPENING_PERIOD if zeroed_period is None else zeroed_period
     rows = scoped_packages(
         packages.where(f"month = {month}"), scopes.where(f"month = {month}"), labels, max_months=month,
         small=small,
@@ -100,7 +111,9 @@ def close_month(
         ytd = balances
     previous = _kept_ytd(spark, state, month - 1) if month > 1 else None
     month_movements(ytd, previous, month, year).write.mode("overwrite").parquet(f"{output}/month={month}")
-    spark.range(1).selectExpr(f"{month} AS month").write.mode("overwrite").parquet(f"{state}/done/month={month}")
+    built_on = _markers(spark, state)[month - 1][0] if month > 1 else ""
+    marker = spark.range(1).selectExpr("uuid() AS run", f"'{built_on}' AS built_on")
+    marker.write.mode("overwrite").parquet(f"{state}/done/month={month}")
 
 
 def _kept_ytd(spark: SparkSession, state: str, month: int) -> DataFrame | None:
@@ -122,10 +135,14 @@ def run_months(
 ) -> DataFrame:
     """Close every month after the last finished one, up to ``last_month``; return all movements."""
     done = finished_months(spark, state)
-    start = (max(done) + 1) if done else 1
     small = dimensions_fit(scopes, labels)
-    for month in range(start, last_month + 1):
-        close_month(spark, packages, scopes, labels, month, state, output, year, zeroed_period, small)
+    # the month is read from the file name, so only a filter on that name reaches the scan
+    files: dict[int, list[str]] = {}
+    for row in packages.select("month", "source_file").where("month IS NOT NULL").distinct().collect():
+        files.setdefault(row["month"], []).append(row["source_file"])
+    for month in range(len(done) + 1, last_month + 1):
+        lines = packages.where(F.col("source_file").isin(files.get(month, [])))
+        close_month(spark, lines, scopes, labels, month, state, output, year, zeroed_period, small)
     return read_movements(spark, output)
 
 

@@ -8,6 +8,9 @@ before the shuffle, so only the candidates of each partition move.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +18,7 @@ from closekit.functions.amounts import MONEY_SQL
 from closekit.operators.dimensions import checked_broadcast, dedup_scope_first, label_of
 from closekit.operators.ledger import with_entry_date
 from closekit.operators.movements import ytd_balances
-from closekit.operators.packages import starts_with_any_sql
-from closekit.schemas import CLOSE_KEY, LEDGER_COLUMNS, NEGATED_CLASSES, THIRD_PARTY
+from closekit.schemas import CLOSE_KEY, LEDGER_COLUMNS, THIRD_PARTY
 from closekit.workspace import new_run_folder
 
 DIFFERENCE_KEY = [*CLOSE_KEY, "pe"]
@@ -208,12 +210,12 @@ def reversed_documents(parsed: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_documents(parsed: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Estimated distinct documents per company and posting month (HyperLogLog++)."""
+def approx_distinct_documents(parsed: DataFrame, precision: int = 14) -> DataFrame:
+    """Estimated distinct documents per company and posting month (a HyperLogLog sketch)."""
     return (
         parsed.where("pe IS NOT NULL")
         .groupBy("company_code", F.expr("trunc(pe, 'MM') AS period"))
-        .agg(F.expr(f"CAST(approx_count_distinct(document_number, {relative_error}) AS DOUBLE) AS documents"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("document_number", precision)).cast("double").alias("documents"))
     )
 
 
@@ -292,19 +294,18 @@ def unbalanced_documents(parsed: DataFrame) -> DataFrame:
 def intercompany_mismatches(clean: DataFrame) -> DataFrame:
     """Per month and pair of group units, their positions with each other and what fails to eliminate.
 
-    In reported signs a receivable of unit A on partner B and the payable of
-    B on partner A (likewise revenue and expense) sum to zero, so the net of
-    the two sides is what the intercompany elimination would leave. The
-    cleaned rows carry liability and result amounts negated; they are turned
-    back to reported signs here. Third-party residuals (S9999) are not
+    Packages report assets and liabilities alike as positive; cleaning
+    turned the signs of the latter, so a receivable of unit A on
+    partner B and the payable of B on partner A (likewise revenue and
+    expense) sum to zero. The net of both sides is what the intercompany
+    elimination would leave. Third-party residuals (S9999) are not
     intercompany. One row per unordered pair present on either side, with
     ``unit_a`` the lower code; a unit reporting on itself is a pair of one.
     """
-    reported = f"CASE WHEN {starts_with_any_sql('ac', NEGATED_CLASSES)} THEN -p_amount ELSE p_amount END"
     lines = clean.where(f"t1 <> '{THIRD_PARTY}' AND t1 IS NOT NULL AND ru IS NOT NULL").selectExpr(
         "month", "least(ru, t1) AS unit_a", "greatest(ru, t1) AS unit_b",
-        f"CASE WHEN ru <= t1 THEN coalesce({reported}, 0) ELSE 0 END AS a_side",
-        f"CASE WHEN ru > t1 THEN coalesce({reported}, 0) ELSE 0 END AS b_side",
+        "CASE WHEN ru <= t1 THEN coalesce(p_amount, 0) ELSE 0 END AS a_side",
+        "CASE WHEN ru > t1 THEN coalesce(p_amount, 0) ELSE 0 END AS b_side",
     )
     return (
         lines.groupBy("month", "unit_a", "unit_b")
@@ -312,3 +313,47 @@ def intercompany_mismatches(clean: DataFrame) -> DataFrame:
         .selectExpr("month", "unit_a", "unit_b", "a_on_b", "b_on_a",
                     f"CAST(a_on_b + b_on_a AS {MONEY_SQL}) AS unmatched")
     )
+
+
+def one_sided_reversals(lines: DataFrame) -> DataFrame:
+    """Ledger lines that name a document of their company which doesn't name theirs back.
+
+    ``found`` tells whether the company has the named document. A line that
+    names its own document is listed as not found. The documents and their
+    links are distinct lists, so the lines themselves are never multiplied.
+    """
+    keys = ["company_code", "document_number"]
+    named = F.col("reversed_with")
+    back = lines.where(named.isNotNull() & (named != F.col("document_number"))).select(
+        "company_code", F.col("document_number").alias("reversed_with"), named.alias("document_number")
+    )
+    documents = lines.select(*keys).distinct().select(
+        "company_code", F.col("document_number").alias("reversed_with"), F.lit(True).alias("exists")
+    )
+    return (
+        lines.where(named.isNotNull())
+        .join(back.distinct(), [*keys, "reversed_with"], "left_anti")
+        .join(documents, ["company_code", "reversed_with"], "left")
+        .select(
+            "source_file", *keys, "item", "reversed_with", "amount_local",
+            (F.coalesce("exists", F.lit(False)) & (named != F.col("document_number"))).alias("found"),
+        )
+    )
+
+
+def scope_method_changes(scopes: dict[int, DataFrame]) -> DataFrame:
+    """Units whose method or ownership figures differ from the month before, across years.
+
+    ``scopes`` holds each year's scanned scope lines. Only a unit's first
+    line of a month counts; months on either side of a gap are not compared.
+    """
+    figures = ["method", "conso_pct", "ownership_pct", "financial_pct"]
+    first = [
+        dedup_scope_first(lines).where("month IS NOT NULL").selectExpr("unit_code", f"make_date({year}, month, 1) AS pe", *figures)
+        for year, lines in scopes.items()
+    ]
+    listed = reduce(DataFrame.unionByName, first)
+    before = listed.selectExpr("unit_code", "CAST(add_months(pe, 1) AS DATE) AS pe", *(f"{c} AS old_{c}" for c in figures))
+    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"old_{c}")) for c in figures))
+    both = [x for c in figures for x in (F.col(f"old_{c}"), F.col(c).alias(f"new_{c}"))]
+    return listed.join(before, ["unit_code", "pe"]).where(~same).select("unit_code", "pe", *both)

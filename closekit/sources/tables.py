@@ -19,17 +19,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the session's cores when its files give fewer partitions.
-
-    Large inputs split into many more partitions than cores and pass
-    unchanged; a table held in one small file would otherwise put every
-    per-line expression into a single task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def scan_packages(raw: DataFrame) -> DataFrame:
     """Package lines with their month; '' and 'NA' read as null; amounts as exact decimals."""
     text = [

@@ -46,30 +46,30 @@ def movements_stream(
     zeroed_period: date | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Close each month whose file arrives, in month order, from the kept previous YTD.
+    """Close each month whose files arrive, in month order, from the kept previous YTD.
 
-    A batch may bring several months; they are closed in order. A month
-    already finished is skipped, so a batch replayed after a restart adds
-    nothing twice; the stream's checkpoint records which files were read.
+    All lines that arrived are kept by batch. A file that comes late for a
+    month already closed joins the month's other lines, and that month and
+    the later ones are closed again. A batch replayed after a restart
+    replaces its own lines, so nothing counts twice.
     """
     small = dimensions_fit(scopes, labels)
 
     def close_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        staged = f"{state}/arrived/batch={batch_id}"
-        batch.write.mode("overwrite").parquet(staged)
-        arrived = spark.read.parquet(staged)
-        months = sorted(
-            r["month"] for r in arrived.select("month").where(f"month BETWEEN 1 AND {last_month}").distinct().collect()
-        )
-        done = set(finished_months(spark, state))
-        for month in months:
-            if month in done:
-                continue
-            if month > 1 and month - 1 not in done:
+        batch.write.mode("overwrite").parquet(f"{state}/arrived/batch={batch_id}")
+        now = spark.read.parquet(f"{state}/arrived/batch={batch_id}").select("month").distinct()
+        months = [r["month"] for r in now.where(f"month BETWEEN 1 AND {last_month}").collect()]
+        if not months:
+            return
+        arrived = spark.read.schema(batch.schema).parquet(f"{state}/arrived")
+        done = finished_months(spark, state)
+        for month in range(min(months), max([*months, *done]) + 1):
+            if month not in months and month not in done:
+                raise ValueError(f"package month {max(months)} arrived before month {month}")
+            if month > 1 and month - 1 not in finished_months(spark, state):
                 raise ValueError(f"package month {month} arrived before month {month - 1} was closed")
             close_month(spark, arrived, scopes, labels, month, state, output, year, zeroed_period, small)
-            done.add(month)
 
     writer = packages_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(close_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer
