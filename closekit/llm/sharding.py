@@ -57,11 +57,11 @@ def new_slot_map(sizes: DataFrame, shards: int) -> DataFrame:
 def edited_slot_map(slot_map: DataFrame, sizes: DataFrame, shards: int) -> DataFrame:
     """The next version for `shards` shards and today's sizes.
 
-    A shard keeps its largest slots up to an even share of all bytes; only the
+    A shard keeps its first slots up to an even share of all bytes; only the
     rest move, to the shards that have least. `slot_map` holds one version.
     """
     even = F.sum("bytes").over(Window.partitionBy()) / shards
-    up_to = F.sum("bytes").over(Window.partitionBy("shard").orderBy(F.desc("bytes"), "virtual_slot"))
+    up_to = F.sum("bytes").over(Window.partitionBy("shard").orderBy("virtual_slot"))
     now = (
         slot_map.join(sizes, "virtual_slot")
         .withColumn("stays", (up_to <= even) & (F.col("shard") < shards))
