@@ -24,13 +24,12 @@ from closekit.operators import packages as pkg
 from closekit.operators.residual import third_party_residual as _residual
 from closekit.plans import checks, close, controls, reports
 from closekit.plans.incremental import read_movements, run_months
+from closekit.plans.restate import restate_close as _restate_close
 from closekit.plans.run import CloseInputs, run_close
 from closekit.schemas import CLOSE_KEY, LEDGER_COLUMNS, SCOPE_ATTRIBUTES, output_names
 from closekit.sources import outputs
 from closekit.sources import tables as src
 from closekit.sources.workbooks import workbooks_to_convert
-from closekit.streaming.ledger import enrich_stream, read_ledger_stream, read_running_totals, totals_stream
-from closekit.streaming.packages import movements_stream, read_package_stream
 from closekit.workspace import new_run_folder
 
 YEAR = close.DEFAULT_YEAR
@@ -509,36 +508,10 @@ def scope_method_changes(spark: SparkSession, folder: str) -> DataFrame:
     return reports.scope_method_changes({YEAR: scan_scopes(spark, folder), YEAR + 1: next_year})
 
 
-def ledger_stream_enrichment(spark: SparkSession, folder: str) -> DataFrame:
-    """Enrich the ledger read as a stream of files; the sink's rows once the stream has run."""
-    run = _run_folder(spark, "ledger-stream")
-    stream = read_ledger_stream(spark, folder, "{ledger.parquet}")
-    for q in enrich_stream(
-        stream, scan_account_map(spark, folder), scan_scopes(spark, folder), _labels(spark, folder),
-        f"{run}/enriched", f"{run}/quarantine", f"{run}/checkpoints", LAST_MONTH,
-    ):
-        q.awaitTermination()
-    return spark.read.parquet(f"{run}/enriched")
-
-
-def ledger_stream_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Running ledger totals per company and posting month over the ledger read as a stream."""
-    run = _run_folder(spark, "ledger-totals")
-    stream = read_ledger_stream(spark, folder, "{ledger.parquet}")
-    totals_stream(stream, f"{run}/totals", f"{run}/checkpoint").awaitTermination()
-    return read_running_totals(spark, f"{run}/totals")
-
-
-def package_stream_movements(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly movements of the packages read as a stream, months closed in order."""
-    _check_month_files(spark, folder)
-    run = _run_folder(spark, "package-stream")
-    stream = read_package_stream(spark, folder, "{packages.parquet}")
-    movements_stream(
-        stream, scan_scopes(spark, folder), _labels(spark, folder), f"{run}/state", f"{run}/movements",
-        f"{run}/checkpoint", LAST_MONTH, YEAR, ZEROED_PERIOD,
-    ).awaitTermination()
-    return read_movements(spark, f"{run}/movements")
+def restate_close(spark: SparkSession, folder: str) -> DataFrame:
+    """Close with the late ledger lines: every reconciliation difference that they change."""
+    inputs, late = CloseInputs.from_folder(spark, folder), _raw(spark, folder, "ledger_late")
+    return _restate_close(spark, inputs, late, _run_folder(spark, "restated"), LAST_MONTH, YEAR, ZEROED_PERIOD)
 
 
 def ingest_workbooks(spark: SparkSession, folder: str) -> DataFrame:

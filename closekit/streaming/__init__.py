@@ -5,8 +5,7 @@
   written to an exactly-once file sink, with unreadable lines to a second
   sink.
 * ``ledger.totals_stream``: running line counts and totals per company and
-  posting month, kept as a versioned table that each micro-batch folds its
-  own totals into.
+  posting month, a streaming aggregation.
 * ``packages.movements_stream``: monthly movements as each month's package
   file arrives, the previous month's YTD kept as state between batches.
 

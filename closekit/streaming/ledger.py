@@ -59,49 +59,31 @@ def enrich_stream(
 def totals_stream(ledger_stream: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Running lines and amount per (company, posting month) of readable lines.
 
-    The running totals are a versioned table: micro-batch n adds its own
-    totals to version n−1 (the latest one below n) and writes version n.
-    A batch replayed after a restart rewrites the same version from the same
-    inputs, so no file counts twice and none is lost; the stream's
-    checkpoint records which files were read. Each fold is a small batch
-    aggregation that adaptive execution sizes, unlike a streaming state
-    store, whose partition count is fixed when the query first starts.
+    A streaming aggregation, whose state the checkpoint keeps: no file counts
+    twice and none is lost across a restart. Each micro-batch writes all
+    totals so far as one version of the output, and a replayed one writes its
+    own again. The state has as many partitions as ``spark.sql.shuffle.partitions``
+    says when the query first starts.
     """
     lines = with_parsed_values(ledger_stream).where("pe IS NOT NULL AND amount_local_value IS NOT NULL")
-    parts = lines.selectExpr("company_code AS ru", "month", "amount_local_value AS amount")
+    totals = lines.groupBy(F.col("company_code").alias("ru"), "month").agg(
+        F.expr("count(*) AS lines"), F.expr(f"CAST(sum(amount_local_value) AS {MONEY_SQL}) AS amount")
+    )
 
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        new = batch.groupBy("ru", "month").agg(
-            F.expr("count(*) AS lines"), F.expr(f"CAST(sum(amount) AS {MONEY_SQL}) AS amount")
-        )
-        previous = _latest_version(spark, output, below=batch_id)
-        if previous is not None:
-            new = previous.unionByName(new).groupBy("ru", "month").agg(
-                F.expr("CAST(sum(lines) AS BIGINT) AS lines"), F.expr(f"CAST(sum(amount) AS {MONEY_SQL}) AS amount")
-            )
-        new.write.mode("overwrite").parquet(f"{output}/version={batch_id}")
+    def write_version(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{output}/version={batch_id}")
 
-    writer = parts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(fold)
+    writer = totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write_version)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def _versions(spark: SparkSession, output: str) -> list[int]:
-    listed = list_files(spark, output, "*.parquet").selectExpr(
-        "CAST(regexp_extract(path, 'version=([0-9]+)/', 1) AS BIGINT) AS version"
-    )
-    return sorted({r["version"] for r in listed.distinct().collect() if r["version"] is not None})
-
-
-def _latest_version(spark: SparkSession, output: str, below: int | None = None) -> DataFrame | None:
-    versions = [v for v in _versions(spark, output) if below is None or v < below]
-    return spark.read.parquet(f"{output}/version={versions[-1]}") if versions else None
-
-
 def read_running_totals(spark: SparkSession, output: str) -> DataFrame:
     """The latest running totals written by ``totals_stream``."""
-    latest = _latest_version(spark, output)
+    listed = list_files(spark, output, "*.parquet").selectExpr(
+        "max(CAST(regexp_extract(path, 'version=([0-9]+)/', 1) AS BIGINT)) AS version"
+    )
+    latest = listed.first()["version"]
     if latest is None:
         return spark.createDataFrame([], f"ru string, month int, lines bigint, amount {MONEY_SQL}")
-    return latest.select("ru", "month", "lines", "amount")
+    return spark.read.parquet(f"{output}/version={latest}")

@@ -94,7 +94,7 @@ def _column_letters(index: int) -> str:
     return letters
 
 
-def write_xlsx(path: str, rows: list[list], date_columns: tuple[int, ...] = ()) -> None:
+def write_xlsx(path: str, rows: list[list], date_columns: tuple[int, ...] = (), first_day_1904: bool = False) -> None:
     """Write a one-sheet workbook: text as shared strings, numbers as numbers, dates date-formatted.
 
     ``None`` cells are left out, so rows can be sparse. The sheet is named
@@ -130,7 +130,7 @@ def write_xlsx(path: str, rows: list[list], date_columns: tuple[int, ...] = ())
         z.writestr("xl/worksheets/sheet2.xml",
                    f'<worksheet xmlns="{main}"><sheetData>{"".join(cells_xml)}</sheetData></worksheet>')
         z.writestr("xl/workbook.xml",
-                   f'<workbook xmlns="{main}" xmlns:r="{rel}"><sheets>'
+                   f'<workbook xmlns="{main}" xmlns:r="{rel}"><workbookPr date1904="{int(first_day_1904)}"/><sheets>'
                    f'<sheet name="Data" sheetId="1" r:id="rId7"/></sheets></workbook>')
         z.writestr("xl/_rels/workbook.xml.rels",
                    '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
