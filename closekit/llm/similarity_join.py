@@ -18,7 +18,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closekit.llm.components import components
@@ -138,13 +138,13 @@ def links_in_tile(tile: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"node": node, "least": least, "links": count.astype("int64")})[count > 0]
 
 
-def similar_documents(docs: DataFrame) -> DataFrame:
-    """One row per row of `docs` (doc_id, text): doc_id, class_id, links.
+def _named_first() -> Column:
+    """Orders the rows of a class: by doc_id, those without one last."""
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
 
-    `links` counts the other documents whose similarity reaches the threshold,
-    copies included. Documents that links connect are a class, named by its
-    smallest doc_id. A text without words is similar to none and a class of its own.
-    """
+
+def _classes(docs: DataFrame) -> DataFrame:
+    """One row per row of `docs`: doc_id, text_hash, component (null where nothing is similar), class_id and links."""
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
 
     def fingerprint(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -159,8 +159,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     texts = (
         prints.where(F.col("words").isNotNull())
         .groupBy("words")
-        .agg(F.min(F.struct("doc_id", "text_hash")).alias("first"), F.count("*").alias("copies"), F.first("bands").alias("bands"))
-        .select(F.monotonically_increasing_id().alias("node"), "words", "first.*", "copies", "bands")
+        .agg(F.min(_named_first()).alias("first"), F.count("*").alias("copies"), F.first("bands").alias("bands"))
+        .select(F.monotonically_increasing_id().alias("node"), "words", "first.doc_id", "first.text_hash", "copies", "bands")
     )
     texts = staged(texts, "texts")
 
@@ -171,7 +171,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     members = groups.join(texts.drop("words", "bands"), "node").join(
         groups.groupBy("component").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles")), "component"
     )
-    with_text = members.join(docs, ["doc_id", "text_hash"]).dropDuplicates(["node"])
+    whole = docs.select("text", F.col("doc_id").alias("of"), F.col("text_hash").alias("hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("hash"))
+    with_text = members.join(whole, same).dropDuplicates(["node"])
     tiles = (
         with_text.withColumn("tile", F.pmod(F.xxhash64("node"), "tiles").cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
@@ -188,7 +190,37 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         "linked-texts",
     )
     names = linked.groupBy("component").agg(F.min("doc_id").alias("class_id"))
-    of_text = linked.drop("doc_id").join(names, "component").select("words", "class_id", "links")
-    return prints.join(of_text, "words", "left").select(
+    of_text = linked.drop("doc_id").join(names, "component").select("words", "component", "class_id", "links")
+    return prints.join(of_text, "words", "left").select("doc_id", "text_hash", "component", "class_id", "links")
+
+
+def similar_documents(docs: DataFrame) -> DataFrame:
+    """One row per row of `docs` (doc_id, text): doc_id, class_id, links.
+
+    `links` counts the other documents whose similarity reaches the threshold,
+    copies included. Documents that links connect are a class, named by its
+    smallest doc_id. A text without words is similar to none and a class of its own.
+    Rows without a doc_id are compared like others.
+    """
+    return _classes(docs).select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("links", F.lit(0)).cast("long").alias("links")
     )
+
+
+def one_of_each_class(docs: DataFrame) -> DataFrame:
+    """`docs` with one row left of each class of similar documents, the one with the smallest doc_id.
+
+    Of a row that is there several times one stays as well. Rows that share a
+    doc_id but not the text are told apart; texts without words all stay.
+    """
+    rows = _classes(docs).where(F.col("component").isNotNull()).groupBy("component", "doc_id", "text_hash").count()
+    rows = staged(rows, "rows-of-classes")
+    first = rows.groupBy("component").agg(F.min(_named_first()).alias("first"))
+    stays = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
+    marked = rows.join(first, "component").select(
+        F.col("doc_id").alias("of"), F.col("text_hash").alias("hash"), stays.alias("stays"), "count"
+    )
+    marked = staged(marked.where(~F.col("stays") | (F.col("count") > 1)), "rows-to-drop")
+    same = docs["doc_id"].eqNullSafe(marked["of"]) & (F.xxhash64(docs["text"]) == marked["hash"])
+    once = docs.join(marked.where("stays"), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(marked, same, "left_anti").unionByName(once)

@@ -34,7 +34,9 @@ def blocks(vectors: DataFrame, rows: int, build: Callable[[np.ndarray, np.ndarra
     """`vectors` (id, vector) in blocks of about `rows`: block, width and what `build(ids, matrix)` returns.
 
     Vectors of different widths never share a block, as they cannot be compared.
+    Rows without an id take no part.
     """
+    vectors = vectors.where(F.col("id").isNotNull())
     count = max(1, -(-vectors.count() // rows))
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -58,7 +60,9 @@ def best_of_blocks(
 
     `search(row, ids, matrix)` gets a row of `index` and a block of queries, and
     returns at least that block's k best for each, best first, ties to the smaller id.
+    A query id that is there several times asks once, with the smallest of its vectors.
     """
+    queries = queries.groupBy("id").agg(F.min("vector").alias("vector"))
     asked = staged(blocks(queries, QUERIES_PER_BLOCK, query_block, "query_ids binary, queries binary"), "queries")
     numbers = F.array_sort(F.collect_set("block"))
     where = index.groupBy("width").agg(numbers.alias("blocks"))

@@ -31,9 +31,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each class of similar ones: that with the smallest id."""
-    classes = similarity_join.similar_documents(docs)
-    others = classes.where(F.col("doc_id") != F.col("class_id")).select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    return similarity_join.one_of_each_class(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

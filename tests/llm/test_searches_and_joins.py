@@ -49,6 +49,17 @@ def test_projected_search_finds_nearly_all(vectors):
     assert all(r.score == pytest.approx(made[r.query_id] @ made[r.vec_id]) for r in got)
 
 
+def test_searches_leave_out_rows_without_an_id_and_ask_once_per_id(vectors):
+    table, _ = vectors
+    some = table.where("id < 40")
+    odd = some.union(some.selectExpr("cast(null as long)", "vector"))
+    asked = some.where("id in (3, 4)")
+    for search in (exact_search.largest_products, projected_search.near_vectors):
+        plain = search(some, asked, 5).collect()
+        assert sorted(search(odd, asked.union(asked), 5).collect()) == sorted(plain)
+        assert len(plain) == 10
+
+
 def test_chi_square_quantile():
     assert projected_search.chi_square_quantile(0.95, 8) == pytest.approx(15.507, abs=1e-3)
 
@@ -94,6 +105,22 @@ def test_join_equals_brute_force_also_in_a_large_group(spark, monkeypatch):
     assert similarity_join.similar_documents(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_class_stays(spark):
+    words = [" ".join(f"{name}{n}" for n in range(60)) for name in "abcd"]
+    near = words[0] + " more"
+    rows = [
+        (1, words[0]), (2, near), (2, words[1]), (None, near), (None, words[2]), (None, words[2]), (4, words[3]), (4, words[3]),
+        (5, ""), (6, None), (6, None),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as count", "'x' as component")
+    got = similarity_join.one_of_each_class(docs)
+    assert got.columns == docs.columns
+    expected = [(1, words[0]), (2, words[1]), (None, words[2]), (4, words[3]), (5, ""), (6, None), (6, None)]
+    assert sorted(map(str, ((r.doc_id, r.text) for r in got.collect()))) == sorted(map(str, expected))
+    links = [r.links for r in similarity_join.similar_documents(docs).collect() if r.doc_id is None]
+    assert sorted(links) == [1, 1, 2]
+
+
 def test_words_beyond_a_segment_hash_alike(monkeypatch):
     text = "some words, and more " * 100
     whole = word_hashes(text, signs=True)
