@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from closekit.functions.amounts import MONEY_SQL
 from closekit.operators.ledger import with_parsed_values
 from closekit.plans import close
-from closekit.schemas import ledger_text_schema
+from closekit.schemas import LEDGER_COLUMNS, LEDGER_HEADERS, OPTIONAL_LEDGER_COLUMNS, ledger_text_schema
 from closekit.sources import tables as src
+from closekit.sources.csv_files import csv_lines
 from closekit.sources.workbooks import list_files
 
 
@@ -24,14 +25,16 @@ def read_ledger_stream(
     """Ledger files of ``folder`` matching the glob ``pattern`` as a stream.
 
     Each micro-batch takes ``files_per_batch`` new files. A single file is
-    named by a pattern such as ``{ledger.parquet}``. CSV files are read with
-    a header and every value as text.
+    named by a pattern such as ``{ledger.parquet}``. CSV files are ledger
+    exports: every value is text, and each file's header says which column it belongs to.
     """
-    reader = spark.readStream.schema(ledger_text_schema()).option("maxFilesPerTrigger", files_per_batch)
-    if file_format == "csv":
-        reader = reader.options(header="true", multiLine="true", escape='"')
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch).option("basePath", folder)
     path = f"{folder.rstrip('/')}/{pattern}"
-    return src.scan_ledger(reader.option("basePath", folder).format(file_format).load(path))
+    if file_format == "csv":
+        files = reader.schema("path string, modificationTime timestamp, length long, content binary")
+        required = [c for c in LEDGER_COLUMNS if c not in OPTIONAL_LEDGER_COLUMNS]
+        return src.scan_ledger(csv_lines(files.format("binaryFile").load(path), LEDGER_HEADERS, required))
+    return src.scan_ledger(reader.schema(ledger_text_schema()).format(file_format).load(path))
 
 
 def enrich_stream(

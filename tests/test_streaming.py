@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import tempfile
 
 import pytest
@@ -9,7 +10,9 @@ import pytest
 from closekit import jobs
 from closekit.plans import close
 from closekit.plans.incremental import read_movements
+from closekit.schemas import LEDGER_COLUMNS, LEDGER_HEADERS
 from closekit.sources import tables as src
+from closekit.sources.csv_files import read_ledger_csv
 from closekit.streaming.ledger import enrich_stream, read_ledger_stream, read_running_totals, totals_stream
 from closekit.streaming.packages import movements_stream, read_package_stream
 from conftest import rows_of_spark
@@ -47,6 +50,26 @@ def test_ledger_stream_equals_batch_across_a_restart(spark, small_dir, ledger_fi
         close.ledger_quarantine(jobs.scan_ledger(spark, small_dir)))
 
 
+def test_csv_stream_binds_each_file_by_its_header(spark, tmp_path):
+    # Made-up exports: the second has its columns in reverse order, lacks an optional one and holds a line break.
+    names = [LEDGER_HEADERS[c] for c in LEDGER_COLUMNS]
+    values = [f"v {c}" for c in LEDGER_COLUMNS]
+    short = [n for n in names if n != LEDGER_HEADERS["vendor"]]
+    broken = ["two\nlines" if n == LEDGER_HEADERS["text"] else "" for n in short]
+    for name, lines in (("gl a+b.csv", [names, values]), ("gl c.csv", [short[::-1], broken[::-1]])):
+        with open(tmp_path / name, "w", encoding="utf-8", newline="") as file:
+            csv.writer(file).writerows(lines)
+    stream = read_ledger_stream(spark, str(tmp_path), "*.csv", "csv")
+    out = tempfile.mkdtemp(prefix="closekit-csvstream-")
+    stream.writeStream.format("parquet").option("checkpointLocation", f"{out}/ckpt").trigger(
+        availableNow=True).start(f"{out}/rows").awaitTermination()
+    batch = src.scan_ledger(read_ledger_csv(spark, str(tmp_path), multi_line=True))
+    rows = spark.read.parquet(f"{out}/rows").select(batch.columns)
+    assert rows_of_spark(rows) == rows_of_spark(batch)
+    first = rows.where("source_file = 'gl a+b.csv'").first()
+    assert [first[c] for c in LEDGER_COLUMNS] == values
+
+
 def test_ledger_totals_stream_across_a_restart(spark, small_dir, ledger_files):
     raw, names = ledger_files
     base = tempfile.mkdtemp(prefix="closekit-totals-")
