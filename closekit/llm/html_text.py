@@ -31,12 +31,13 @@ DROPPED = frozenset(
     "script style noscript template head nav header footer aside form button select textarea iframe svg canvas "
     "object audio video dialog menu".split()
 )
-#: Words in a class, id or role that mark such parts.
-MARKS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsored|promo|banner|nav|navbar|navigation|menu|breadcrumbs?|header"
-    r"|footer|sidebar|cookies?|consent|notice|newsletter|subscribe|popup|modal|share|social|related|comments?|disqus"
-    r"|contentinfo|complementary|search)(?:$|[\s_-])",
-    re.I,
+#: Classes, ids and roles that mark such parts. Only whole names count: `has-sidebar` is a page's layout.
+MARKS = frozenset(
+    "ad ads advert adverts advertisement ad-banner ad-container ad-slot sponsored promo banner nav navbar navigation menu "
+    "main-menu main-nav nav-menu site-nav breadcrumb breadcrumbs header site-header footer site-footer sidebar widget-area "
+    "cookie cookies cookie-banner cookie-consent cookie-notice consent notice newsletter newsletter-signup subscribe popup "
+    "modal share share-buttons social social-links social-share related related-articles related-posts comment comments "
+    "comment-list comment-respond comments-area disqus disqus_thread contentinfo complementary search search-box search-form".split()
 )
 #: Elements that do not interrupt a block.
 INLINE = frozenset(
@@ -48,6 +49,8 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 #: Elements whose start ends an open one of the same kind.
 CLOSES_ITSELF = frozenset("p li dt dd tr td th option".split())
 MAIN = frozenset(("article", "main"))
+#: Elements of running text. In an article no mark takes them or a part of them away.
+PROSE = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -56,44 +59,55 @@ _TOKEN = re.compile(
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
     re.S | re.I,
 )
-_ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+_ATTRIBUTE = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+
+
+def marked(attributes: str, in_article: bool) -> bool:
+    """Whether a class, id or role names a part that is no main text; in an article, ids are link targets and don't."""
+    return any(
+        not MARKS.isdisjoint(value.strip("\"'").lower().split())
+        for name, value in _ATTRIBUTE.findall(attributes)
+        if not (in_article and name.lower() == "id")
+    )
 
 
 def page_blocks(html: str) -> list[tuple[str, bool, int]]:
     """The blocks of a page in order: text, whether an article or main element holds it, subtree hash.
 
-    Parts that markup names as no main text are left out. References are
-    decoded and white space in a block becomes single blanks.
+    Parts that markup names as no main text are left out, but a class, id or
+    role never takes away an element that holds an article or main element.
+    References are decoded and white space in a block becomes single blanks.
     """
-    blocks: list[tuple[str, bool, int]] = []
-    parts: list[str] = []
-    stack: list[tuple[str, bool]] = []  # open elements, and whether each drops what it holds
+    found: list[tuple[list[tuple[str, int]], bool, str]] = []
+    parts: list[tuple[str, int]] = []  # texts, each with the innermost marked element around it
+    stack: list[tuple[str, bool, int]] = []  # open elements, whether each drops what it holds, and the marked one around
+    leaves = [False]  # whether each marked element is left out; the first stands for none
     dropped = held = at = 0
 
+    def add(text: str) -> None:
+        parts.append((text, stack[-1][2] if stack else 0))
+
     def finish() -> None:
-        text = " ".join(unescape("".join(parts)).split())
-        parts.clear()
-        if text:
-            path = "/".join(name for name, _ in stack if name not in INLINE)
-            digest = blake2b(f"{path}\0{text}".encode("utf-8", "replace"), digest_size=8).digest()
-            blocks.append((text, held > 0, int.from_bytes(digest, "little", signed=True)))
+        if parts:
+            found.append((parts.copy(), held > 0, "/".join(name for name, *_ in stack if name not in INLINE)))
+            parts.clear()
 
     def close(depth: int) -> None:
         nonlocal dropped, held
-        for name, drops in stack[depth:]:
+        for name, drops, _ in stack[depth:]:
             dropped -= drops
             held -= name in MAIN
         del stack[depth:]
 
     for token in _TOKEN.finditer(html):
         if not dropped and token.start() > at:
-            parts.append(html[at : token.start()])
+            add(html[at : token.start()])
         at = token.end()
         name = (token[3] or "").lower()
         if not name:
             continue
         if name == "br" and not dropped:
-            parts.append(" ")
+            add(" ")
         if not dropped and name not in INLINE:
             finish()
         if token[2]:
@@ -109,14 +123,27 @@ def page_blocks(html: str) -> list[tuple[str, bool, int]]:
                 close(depth)
         if name in VOID or token[4].endswith("/"):
             continue
-        marked = " ".join(x.strip("\"'") for x in _ATTRIBUTE.findall(token[4])) if token[4] else ""
-        drops = name in DROPPED or name not in MAIN and name != "body" and bool(marked and MARKS.search(marked))
-        stack.append((name, drops))
+        drops, mark = name in DROPPED, stack[-1][2] if stack else 0
+        if name in MAIN and not dropped:
+            for _, _, around in stack:
+                leaves[around] = False
+        elif not drops and name not in ("html", "body") and token[4] and marked(token[4], held > 0):
+            if not (held and (name in PROSE or name in INLINE and any(x in PROSE for x, *_ in stack))):
+                mark = len(leaves)
+                leaves.append(True)
+        stack.append((name, drops, mark))
         dropped += drops
         held += name in MAIN
     if not dropped:
-        parts.append(html[at:])
+        add(html[at:])
         finish()
+
+    blocks: list[tuple[str, bool, int]] = []
+    for texts, in_article, path in found:
+        text = " ".join(unescape("".join(text for text, mark in texts if not leaves[mark])).split())
+        if text:
+            digest = blake2b(f"{path}\0{text}".encode("utf-8", "replace"), digest_size=8).digest()
+            blocks.append((text, in_article, int.from_bytes(digest, "little", signed=True)))
     return blocks
 
 

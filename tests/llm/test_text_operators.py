@@ -152,6 +152,18 @@ def test_page_blocks_keep_the_article_only(spark):
     assert html_text.main_text(pages.limit(0)).count() == 0
 
 
+def test_marks_leave_articles_and_their_headings_whole():
+    def texts(html):
+        return [text for text, *_ in html_text.page_blocks(html)]
+
+    article = "<article><h2 id='search-methods'>How</h2><p class=notice>to <a id=search>search</a></p></article>"
+    for wrapper in ("class='has-sidebar'", "class='sidebar wide'", "id=search", "role=search"):
+        assert texts(f"<div {wrapper}><div>{article}</div></div>") == ["How", "to search"]
+    assert texts("<article><h2 id=search>How</h2><section id=related>Work<div class=comments>First!</div></section></article>") == ["How", "Work"]
+    assert texts("<article><p>one<div class='share'>Tell all</div>two</article>") == ["one", "two"]
+    assert texts("<div class='sidebar'>Old</div>a <span class=ad>Buy</span>b<div data-id=ad>c</div>") == ["a b", "c"]
+
+
 def test_checksums_of_spark_are_those_of_zlib(spark):
     assert spark.range(1).select(F.crc32(F.lit(b"\x01\x02"))).first()[0] == zlib.crc32(b"\x01\x02")
     assert os.environ["TOKENIZER_DIR"]
