@@ -3,10 +3,11 @@
 A page is read once into blocks: runs of text between block elements. Markup
 says what most of them are: menus, headers, footers, sidebars, forms, adverts,
 notices and comments go. Sites also repeat parts that no tag gives away. Every
-block therefore has a hash of its subtree, Spark counts on how many pages of a
-host each hash occurs, and blocks that recur across many of them are the site's
-template. What an article element holds is the page's own text and stays, even
-if a host publishes it twice.
+block outside the articles therefore has a hash of its text and the elements
+around it, Spark counts on how many pages of a host each hash occurs, and blocks
+that recur across many of them are the site's template. What an article element
+holds stays, even if a host publishes it twice. It is the main text if it is most
+of what is left; else the articles may be mere teasers, and all that is left counts.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from closekit.llm.tables import extended, staged
 
-#: A subtree is a host's template if at least this many of its pages, and this share of them, have it.
+#: A block is a host's template if at least this many of its pages, and this share of them, have it.
 TEMPLATE_PAGES, TEMPLATE_SHARE = 5, 0.1
 
 #: Elements whose content is no text of the page.
@@ -72,7 +73,7 @@ def marked(attributes: str, in_article: bool) -> bool:
 
 
 def page_blocks(html: str) -> list[tuple[str, bool, int]]:
-    """The blocks of a page in order: text, whether an article or main element holds it, subtree hash.
+    """The blocks of a page in order: text, whether an article or main element holds it, hash.
 
     Parts that markup names as no main text are left out, but a class, id or
     role never takes away an element that holds an article or main element.
@@ -156,24 +157,28 @@ def main_text(pages: DataFrame, key: str = "page_id") -> DataFrame:
     """The main text of each page: `key`, url and text, the blocks joined by line breaks.
 
     `pages` has `key`, url and html. A null or empty page, or one without
-    main text, has an empty text. Repeated rows each keep their own text. If a
-    page has an article or main element, only its blocks count; else all do that are no template.
+    main text, has an empty text. Repeated rows each keep their own text. Blocks
+    outside article and main elements go if they are the host's template. If the
+    articles hold most of what is left, only they count; else all of it does.
     """
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
             found = [page_blocks(html) if html else [] for html in batch.html]
-            articles = [[b[0] for b in blocks if b[1]] for blocks in found]
-            rest = [[b for b in blocks if not b[1]] for blocks in found]
+            articles = [[text for text, in_article, _ in blocks if in_article] for blocks in found]
+            # templates only take from the rest: where an article outweighs all of it, they can't change the outcome
+            clear = [2 * sum(map(len, a)) > sum(len(b[0]) for b in blocks) for a, blocks in zip(articles, found, strict=True)]
             yield pd.DataFrame(
                 {
                     "key": batch.key,
                     "url": batch.url,
                     "host": batch.host,
-                    "article": ["\n".join(blocks) if blocks else None for blocks in articles],
-                    "texts": [[] if a else [b[0] for b in r] for a, r in zip(articles, rest, strict=True)],
-                    "hashes": [[b[2] for b in r] for r in rest],
+                    "article": ["\n".join(a) if c else None for a, c in zip(articles, clear, strict=True)],
+                    "texts": [[] if c else [b[0] for b in blocks] for blocks, c in zip(found, clear, strict=True)],
+                    "hashes": [
+                        [None if b[1] else b[2] for b in blocks if not (c and b[1])] for blocks, c in zip(found, clear, strict=True)
+                    ],
                     "row": range(row, row + len(batch)),
                 }
             )
@@ -185,7 +190,7 @@ def main_text(pages: DataFrame, key: str = "page_id") -> DataFrame:
     found = staged(source.mapInPandas(read, schema), "page-blocks")
 
     # one host may have a third of all pages: both counts are summed up before they are shuffled
-    seen = found.select("host", F.explode(F.array_distinct("hashes")).alias("hash")).groupBy("host", "hash")
+    seen = found.select("host", F.explode(F.array_distinct(F.array_compact("hashes"))).alias("hash")).groupBy("host", "hash")
     pages_of = found.groupBy("host").agg(F.count("*").alias("pages"))
     templates = (
         seen.agg(F.count("*").alias("on"))
@@ -194,18 +199,23 @@ def main_text(pages: DataFrame, key: str = "page_id") -> DataFrame:
         .where(F.col("on") >= F.col("pages") * TEMPLATE_SHARE)
         .select("host", "hash")
     )
-    plain = found.where(F.col("article").isNull())
-    blocks = plain.select("row", "host", F.posexplode(F.arrays_zip("texts", "hashes")).alias("place", "block"))
+    unclear = found.where(F.col("article").isNull())
+    blocks = unclear.select("row", "host", F.posexplode(F.arrays_zip("texts", "hashes")).alias("place", "block"))
+    size, in_article = F.length("text"), F.col("hash").isNull()
     own = (
-        blocks.select("row", "host", "place", "block.texts", F.col("block.hashes").alias("hash"))
+        blocks.select("row", "host", "place", F.col("block.texts").alias("text"), F.col("block.hashes").alias("hash"))
         .join(templates, ["host", "hash"], "left_anti")
         .groupBy("row")
-        .agg(F.array_sort(F.collect_list(F.struct("place", "texts"))).alias("kept"))
-        .select("row", F.array_join("kept.texts", "\n").alias("text"))
+        .agg(
+            F.array_sort(F.collect_list(F.struct("place", "text", in_article.alias("in_article")))).alias("kept"),
+            (F.sum(F.when(in_article, size).otherwise(-size)) > 0).alias("mostly_article"),
+        )
+        .select("row", F.filter("kept", lambda block: block.in_article | ~F.col("mostly_article")).alias("kept"))
+        .select("row", F.array_join("kept.text", "\n").alias("text"))
     )
     return (
         found.where(F.col("article").isNotNull())
         .select("key", "url", F.col("article").alias("text"))
-        .unionByName(plain.join(own, "row", "left").select("key", "url", F.coalesce("text", F.lit("")).alias("text")))
+        .unionByName(unclear.join(own, "row", "left").select("key", "url", F.coalesce("text", F.lit("")).alias("text")))
         .withColumnRenamed("key", key)
     )

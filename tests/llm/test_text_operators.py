@@ -164,6 +164,16 @@ def test_marks_leave_articles_and_their_headings_whole():
     assert texts("<div class='sidebar'>Old</div>a <span class=ad>Buy</span>b<div data-id=ad>c</div>") == ["a b", "c"]
 
 
+def test_articles_count_alone_only_where_they_are_most_of_the_text(spark):
+    template, teaser = f"<div>{'Our site is great. ' * 9}</div>", "<article>Read this too</article>"
+    rows = [(n, f"https://h.example/{n}", f"{template}<div>The long story of page {n}</div>{teaser}") for n in range(6)]
+    rows += [(n, f"https://h.example/{n}", f"{template}<div>By {n}</div><article>A story of its own</article>") for n in range(6, 9)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in html_text.main_text(pages).collect()}
+    stories = {n: f"The long story of page {n}\nRead this too" for n in range(6)}
+    assert got == stories | dict.fromkeys(range(6, 9), "A story of its own")
+
+
 def test_checksums_of_spark_are_those_of_zlib(spark):
     assert spark.range(1).select(F.crc32(F.lit(b"\x01\x02"))).first()[0] == zlib.crc32(b"\x01\x02")
     assert os.environ["TOKENIZER_DIR"]
