@@ -35,8 +35,8 @@ from closekit.llm.tokens import ID_TYPE, text_encoder
 FOOTER = struct.Struct("<4sI8sQ")
 MAGIC, VERSION = b"TOKF", 1
 INDEX = np.dtype([("key", "<i8"), ("end", "<u8"), ("ids", "<u8")])
-#: Documents that the dictionary is trained on, at most, and its size in bytes.
-SAMPLES, DICTIONARY_BYTES = 2_000, 65_536
+#: Documents that the dictionary is trained on, about, characters of each, and its size in bytes.
+SAMPLES, SAMPLE_LENGTH, DICTIONARY_BYTES = 2_000, 8_000, 65_536
 LEVEL = 3
 
 
@@ -110,6 +110,17 @@ def _store(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path if "://" in path or path.startswith("file:") else f"file://{path}")
 
 
+def sample_texts(docs: DataFrame) -> list[str]:
+    """Passages of about SAMPLES documents, chosen by hashes from the whole table and from any place in a text."""
+    share = min(1.0, SAMPLES / max(1, docs.count()))
+    chosen = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 31)) < share * (1 << 31)
+    places = F.greatest(F.char_length("text") - SAMPLE_LENGTH, F.lit(0)) + 1
+    start = F.pmod(F.xxhash64("text", "doc_id"), places).cast("int") + 1
+    passages = docs.where(chosen & (F.octet_length("text") > 0)).select(F.col("text").substr(start, F.lit(SAMPLE_LENGTH)).alias("text"))
+    # a row that the table repeats very often must not fill the sample
+    return [row.text for row in passages.distinct().collect()]
+
+
 def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 0) -> DataFrame:
     """Write the ids of `docs` (doc_id, text), each with `end_id` last, in ascending doc_id order.
 
@@ -120,8 +131,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
     spark = docs.sparkSession
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"), "text")
     end = np.array([end_id], ID_TYPE).tobytes()
-    sample = docs.where(F.octet_length("text") > 0).limit(SAMPLES).select(F.substring("text", 1, 8_000)).toPandas()
-    dictionary = train_dictionary(text_encoder(tokenizer).encode_all(sample.iloc[:, 0]))
+    dictionary = train_dictionary(text_encoder(tokenizer).encode_all(sample_texts(docs)))
     store, at = _store(folder)
     store.create_dir(at)
     dictionary_path = f"{folder}/{dictionary_hash(dictionary).hex()}.dict"

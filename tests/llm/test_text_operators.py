@@ -76,6 +76,18 @@ def test_token_files_round_trip_in_order_of_ids(spark, docs):
     assert token_files.read_token_files(empty).count() == 0
 
 
+def test_dictionary_learns_from_the_whole_table(spark, monkeypatch):
+    definition, samples = tokenizer_definition(TOKENIZERS[1]), []
+    monkeypatch.setattr(token_files, "SAMPLES", 40)
+    monkeypatch.setattr(token_files, "train_dictionary", lambda found: samples.extend(found) or b"")
+    rows = [(n, "start " + f"{'first' if n < 200 else 'second'} " * 3_000) for n in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    token_files.write_token_files(docs, definition, new_run_folder(spark, "test-sample"))
+    texts = [Tokenizer.from_str(definition).decode(memoryview(ids).cast("I").tolist()) for ids in samples]
+    assert {word for text in texts for word in ("first", "second") if word in text} == {"first", "second"}
+    assert sum(text.startswith("start") for text in texts) < len(texts) / 2
+
+
 def test_token_file_refuses_another_dictionary(tmp_path):
     from pyarrow import fs
 
