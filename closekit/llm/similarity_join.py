@@ -29,8 +29,9 @@ from closekit.llm.words import mixed, word_hashes
 WORDS, SIMILARITY = 5, 0.8
 #: MinHash values: bands, and values in each. Two texts at the least similarity share a band with 99.97%.
 BANDS, ROWS = 27, 6
-#: A pair is dropped when it is less likely than this to be a link.
-TOLERANCE = 1e-4
+#: A pair is dropped when it is less likely than this to be a link. It is asked again after every two bands; over
+#: all tests, 0.8 in 10,000 pairs at the least similarity are lost, fewer than share no band.
+TOLERANCE = 1e-5
 #: Texts in a tile, on average.
 TILE = 256
 

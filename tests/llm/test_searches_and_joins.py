@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 
@@ -105,6 +106,19 @@ def test_join_equals_brute_force_also_in_a_large_group(spark, monkeypatch):
     assert similarity_join.similar_documents(docs.limit(0)).count() == 0
 
 
+def test_all_pruning_tests_together_lose_less_than_the_bands():
+    like, rows, values = similarity_join.SIMILARITY, similarity_join.ROWS, similarity_join.BANDS * similarity_join.ROWS
+    chances = {0: 1.0}  # of a pair at the least similarity that is still there, by equal values
+    for start in range(0, values, 2 * rows):
+        more = min(2 * rows, values - start)
+        after = Counter()
+        for equal, chance in chances.items():
+            for n in range(more + 1):
+                after[equal + n] += chance * math.comb(more, n) * like**n * (1 - like) ** (more - n)
+        chances = {n: chance for n, chance in after.items() if n >= similarity_join.least_matches(start + more)}
+    assert 1 - sum(chances.values()) < (1 - like**rows) ** similarity_join.BANDS
+
+
 def test_one_row_of_each_class_stays(spark):
     words = [" ".join(f"{name}{n}" for n in range(60)) for name in "abcd"]
     near = words[0] + " more"
