@@ -86,7 +86,10 @@ def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """The shard and place of each document, with bytes near equal over SHARDS shards."""
+    """The shard and place of each document, with bytes near equal over SHARDS shards.
+
+    `next_shard` is where the map's next version, for one more shard, holds it.
+    """
     docs = table(spark, folder, "documents")
     text = F.coalesce("text", F.lit(""))
     records = docs.select(
@@ -98,7 +101,9 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     records = staged(records, "records")
     sizes = staged(sharding.slot_sizes(records), "slot-sizes")
     slot_map = staged(sharding.new_slot_map(sizes, SHARDS), "slot-map")
-    return sharding.sharded(records, slot_map, sizes).select(
+    next_map = staged(sharding.edited_slot_map(slot_map, sizes, SHARDS + 1), "next-slot-map")
+    next_shards = next_map.select("virtual_slot", F.col("shard").alias("next_shard"))
+    return sharding.sharded(records, slot_map, sizes).join(F.broadcast(next_shards), "virtual_slot").select(
         "doc_id",
         "size",
         "text_crc32",
@@ -107,6 +112,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         F.col("place").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"),
         "virtual_slot",
+        "next_shard",
     )
 
 

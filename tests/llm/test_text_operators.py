@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from closekit.llm import html_text, mixing, packing, sharding, token_files
+from closekit.llm.queries import document_shards
 from closekit.llm.tables import staged
 from closekit.llm.tokens import TextEncoder, tokenizer_definition
 from closekit.workspace import new_run_folder
@@ -145,6 +146,13 @@ def test_shards_are_even_gapless_and_move_little(spark):
     assert sum(r.shard != r.was for r in both) < sharding.SLOTS / 4
 
 
+def test_document_shards_name_the_shard_after_growth(spark, mid_dir):
+    rows = document_shards(spark, mid_dir).collect()
+    assert {r.shard for r in rows} == set(range(8)) and {r.next_shard for r in rows} == set(range(9))
+    assert len({(r.virtual_slot, r.next_shard) for r in rows}) == len({r.virtual_slot for r in rows})
+    assert sum(r.shard != r.next_shard for r in rows) < len(rows) / 4
+
+
 PAGE = (
     "<html><head><title>T</title><script>var a='</p>'</script></head><body><nav><li>Home</nav>"
     "<div class='cookie notice'>Accept <b>all</b></div>{}<footer>&copy; me</footer></body></html>"
