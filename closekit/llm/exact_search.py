@@ -44,6 +44,7 @@ def search_cells(row, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Hit
         for n, (query, bound, off) in enumerate(zip(some.astype("int64"), middle, reach, strict=True), start):
             own = ids == query_ids[n]
             if own.any():
+                own[own] = (exact[own] == query).all(axis=1)
                 bound[own] = -np.inf
             last = min(k, len(ids) - int(own.sum()))
             if not last:
@@ -71,7 +72,7 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFram
     """Each query's k largest inner products with other rows' vectors: query_id, rank, vec_id, score.
 
     Both tables have id and vector, whose components are whole numbers (below
-    2**24 or so, so that sums fit a long). Ties go to the smaller id; a row is no hit of its own id.
+    2**24 or so, so that sums fit a long). Ties go to the smaller id; a row is no hit of itself.
     Incomplete vectors take no part; repeated rows are hits one by one.
     """
     vectors, queries = (x.where(complete(F.col("vector"))) for x in (vectors, queries))

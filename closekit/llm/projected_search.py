@@ -113,7 +113,9 @@ def search_tree(row, query_ids: np.ndarray, queries: np.ndarray, k: int, sure: f
             asking, inside = active[some], slice(starts[leaf[some[0]]], ends[leaf[some[0]]])
             # rounded, so that equal vectors tie wherever they lie in a block
             found = np.round(queries[asking] @ vectors[inside].T, 12)
-            found[ids[inside] == query_ids[asking][:, None]] = -np.inf
+            asker, own = np.nonzero(ids[inside] == query_ids[asking][:, None])
+            same = (vectors[inside][own] == queries[asking[asker]]).all(axis=1)
+            found[asker[same], own[same]] = -np.inf
             at = np.broadcast_to(np.arange(inside.start, inside.stop), found.shape)
             scores[asking], places[asking] = _merged(np.c_[scores[asking], found], np.c_[places[asking], at], ids, k)
     who, rank = np.nonzero(scores > -np.inf)
@@ -124,7 +126,7 @@ def search_tree(row, query_ids: np.ndarray, queries: np.ndarray, k: int, sure: f
 def near_vectors(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """Each query's k largest inner products found: query_id, rank, vec_id, score.
 
-    Both tables have id and vector. Ties go to the smaller id; a row is no hit of its own id. Zero or
+    Both tables have id and vector. Ties go to the smaller id; a row is no hit of itself. Zero or
     incomplete vectors take no part; repeated rows are hits one by one.
     """
     some = F.exists("vector", lambda x: x != 0)

@@ -60,9 +60,9 @@ def best_of_blocks(
 
     `search(row, ids, matrix)` gets a row of `index` and a block of queries, and
     returns at least that block's k best for each, best first, ties to the smaller id.
-    A query id that is there several times asks once, with the smallest of its vectors.
+    Each different row of `queries` asks once, also if rows share an id; a number tells them apart.
     """
-    queries = queries.groupBy("id").agg(F.min("vector").alias("vector"))
+    queries = queries.select("id", "vector").distinct()
     asked = staged(blocks(queries, QUERIES_PER_BLOCK, query_block, "query_ids binary, queries binary"), "queries")
     numbers = F.array_sort(F.collect_set("block"))
     where = index.groupBy("width").agg(numbers.alias("blocks"))
@@ -73,8 +73,11 @@ def best_of_blocks(
             for row in batch.itertuples(index=False):
                 ids = np.frombuffer(row.query_ids, "int64")
                 places, found, scores = search(row, ids, np.frombuffer(row.queries).reshape(len(ids), -1))
-                yield pd.DataFrame({"query_id": ids[places], "vec_id": found, "score": scores})
+                number = (row.query_block << 32) + places
+                yield pd.DataFrame({"query_id": ids[places], "width": row.width, "number": number, "vec_id": found, "score": scores})
 
-    hits = pairs.drop("blocks").join(index, ["block", "width"]).mapInPandas(run, f"query_id long, vec_id long, score {score}")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    columns = f"query_id long, width int, number long, vec_id long, score {score}"
+    hits = pairs.drop("blocks").join(index, ["block", "width"]).mapInPandas(run, columns)
+    # blocks of one number hold queries of one width each
+    rank = F.row_number().over(Window.partitionBy("width", "number").orderBy(F.desc("score"), "vec_id"))
     return hits.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -61,6 +61,13 @@ def test_searches_leave_out_rows_without_an_id_and_ask_once_per_id(vectors):
         assert len(plain) == 10
 
 
+def test_rows_that_share_an_id_ask_and_are_found_one_by_one(spark):
+    table = spark.createDataFrame([(1, [9.0, 1.0]), (1, [8.0, 2.0]), (2, [1.0, 9.0])], "id long, vector array<double>")
+    for search in (exact_search.largest_products, projected_search.near_vectors):
+        got = sorted(map(tuple, search(table, table.where("id = 1"), 2).collect()))
+        assert got == [(1, 1, 1, 74), (1, 1, 1, 74), (1, 2, 2, 18), (1, 2, 2, 26)]
+
+
 def test_chi_square_quantile():
     assert projected_search.chi_square_quantile(0.95, 8) == pytest.approx(15.507, abs=1e-3)
 
