@@ -13,9 +13,11 @@ of what is left; else the articles may be mere teasers, and all that is left cou
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 from html import unescape
+from zlib import crc32
 
 import pandas as pd
 from pyspark import TaskContext
@@ -55,14 +57,29 @@ PROSE = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|textarea|title|noscript|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    r"|<(script|style|textarea|title|noscript|iframe)\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
+    r"|<[!?][^>]*+>"
+    r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>",
     re.S | re.I,
 )
+#: The same groups for a tag with a quote that is never closed.
+_LOOSE_TAG = re.compile(r"<()(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>")
 _ATTRIBUTE = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
 
+def _tokens(html: str) -> Iterator[re.Match[str]]:
+    """Tags, comments and raw elements in order. A `<` that nothing closes is text, and is looked at once."""
+    last = html.rfind(">")
+    at = html.find("<")
+    while at >= 0:
+        token = None
+        if at < last or html.startswith("<!--", at):
+            token = _TOKEN.match(html, at) or _LOOSE_TAG.match(html, at)
+        if token:
+            yield token
+        at = html.find("<", token.end() if token else at + 1)
+
+
 def marked(attributes: str, in_article: bool) -> bool:
     """Whether a class, id or role names a part that is no main text; in an article, ids are link targets and don't."""
     return any(
@@ -79,9 +96,11 @@ def page_blocks(html: str) -> list[tuple[str, bool, int]]:
     role never takes away an element that holds an article or main element.
     References are decoded and white space in a block becomes single blanks.
     """
-    found: list[tuple[list[tuple[str, int]], bool, str]] = []
+    found: list[tuple[list[tuple[str, int]], bool, int]] = []
     parts: list[tuple[str, int]] = []  # texts, each with the innermost marked element around it
-    stack: list[tuple[str, bool, int]] = []  # open elements, whether each drops what it holds, and the marked one around
+    # open elements, whether each drops what it holds, the marked one around, and a checksum of the path there
+    stack: list[tuple[str, bool, int, int]] = []
+    count: Counter[str] = Counter()  # how many elements of a name are open
     leaves = [False]  # whether each marked element is left out; the first stands for none
     dropped = held = at = 0
 
@@ -90,17 +109,18 @@ def page_blocks(html: str) -> list[tuple[str, bool, int]]:
 
     def finish() -> None:
         if parts:
-            found.append((parts.copy(), held > 0, "/".join(name for name, *_ in stack if name not in INLINE)))
+            found.append((parts.copy(), held > 0, stack[-1][3] if stack else 0))
             parts.clear()
 
     def close(depth: int) -> None:
         nonlocal dropped, held
-        for name, drops, _ in stack[depth:]:
+        for name, drops, *_ in stack[depth:]:
+            count[name] -= 1
             dropped -= drops
             held -= name in MAIN
         del stack[depth:]
 
-    for token in _TOKEN.finditer(html):
+    for token in _tokens(html):
         if not dropped and token.start() > at:
             add(html[at : token.start()])
         at = token.end()
@@ -112,9 +132,8 @@ def page_blocks(html: str) -> list[tuple[str, bool, int]]:
         if not dropped and name not in INLINE:
             finish()
         if token[2]:
-            depth = next((n for n in range(len(stack) - 1, -1, -1) if stack[n][0] == name), None)
-            if depth is not None:
-                close(depth)
+            if count[name]:
+                close(next(n for n in range(len(stack) - 1, -1, -1) if stack[n][0] == name))
             continue
         if name in CLOSES_ITSELF:
             depth = len(stack) - 1
@@ -126,13 +145,17 @@ def page_blocks(html: str) -> list[tuple[str, bool, int]]:
             continue
         drops, mark = name in DROPPED, stack[-1][2] if stack else 0
         if name in MAIN and not dropped:
-            for _, _, around in stack:
+            for outer, _, around, _ in reversed(stack):
                 leaves[around] = False
+                if outer in MAIN:
+                    break
         elif not drops and name not in ("html", "body") and token[4] and marked(token[4], held > 0):
-            if not (held and (name in PROSE or name in INLINE and any(x in PROSE for x, *_ in stack))):
+            if not (held and (name in PROSE or name in INLINE and any(count[x] for x in PROSE))):
                 mark = len(leaves)
                 leaves.append(True)
-        stack.append((name, drops, mark))
+        path = stack[-1][3] if stack else 0
+        stack.append((name, drops, mark, path if name in INLINE else crc32(name.encode("utf-8", "replace"), path)))
+        count[name] += 1
         dropped += drops
         held += name in MAIN
     if not dropped:
