@@ -17,14 +17,16 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -
 
     Only documents outside the held-out part are drawn. `docs` has doc_id, text
     and lang, `labels` doc_id and `label`; unlabelled rows and null texts are left out.
+    Of an id that is there several times, one row counts. No labelled rows give empty lists.
     """
-    known = labels.where(~held_out(F.col("doc_id"))).select("doc_id", F.col(label).cast("int").alias("label"))
+    known = labels.where(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.min(F.col(label).cast("int")).alias("label"))
     order = F.xxhash64("doc_id", F.lit(label))
     drawn = [known.where(F.col("label") == value).orderBy(order, "doc_id").limit(most) for value in (0, 1)]
     # at most 2 * most rows of two numbers
     drawn = F.broadcast(drawn[0].union(drawn[1]).dropDuplicates(["doc_id"]))
-    rows = docs.join(drawn, "doc_id").where(F.col("text").isNotNull()).select("doc_id", "text", "lang", "label").toPandas()
-    rows = rows.drop_duplicates("doc_id").sort_values("doc_id")
+    rows = docs.join(drawn, "doc_id").where(F.col("text").isNotNull())
+    rows = rows.groupBy("doc_id").agg(F.min(F.struct("text", "lang", "label")).alias("row")).select("doc_id", "row.*").toPandas()
+    rows = rows.sort_values("doc_id")
     return rows.text.tolist(), rows.label.to_numpy("float64"), rows.lang.tolist()
 
 

@@ -55,7 +55,10 @@ def _forward(w: Weights, code: np.ndarray, starts: np.ndarray) -> dict[str, np.n
 
 
 def train(texts: list[str], labels: np.ndarray, epochs: int = 30, batch: int = 64) -> Weights:
-    """Learn the weights; both labels count alike, then the scores are set to the labels' share of 1/2."""
+    """Learn the weights; both labels count alike, then the scores are set to the labels' share of 1/2.
+
+    Without texts there is nothing to learn, and every document scores 1/2.
+    """
     random = np.random.default_rng(5)
     counted, marks, sizes = [], [], []
     for text in texts:
@@ -65,8 +68,6 @@ def train(texts: list[str], labels: np.ndarray, epochs: int = 30, batch: int = 6
         counted.append((count / count.sum(axis=1, keepdims=True)).astype("float32"))
         marks.append(mark)
         sizes.append(len(mark))
-    first = np.cumsum([0, *sizes])
-    x = np.c_[np.concatenate(counted), np.concatenate(marks)]
     w = {
         "encode": random.normal(0, 0.3, (BUCKETS + 3, CODE)),
         "shift": np.zeros(CODE),
@@ -76,6 +77,11 @@ def train(texts: list[str], labels: np.ndarray, epochs: int = 30, batch: int = 6
         "out": random.normal(0, 0.3, CODE),
         "bias": np.zeros(1),
     }
+    if not texts:
+        w["out"][:] = 0
+        return {name: value.astype("float32") for name, value in w.items()}
+    first = np.cumsum([0, *sizes])
+    x = np.c_[np.concatenate(counted), np.concatenate(marks)]
     adam = Adam(w, 0.01)
     share = np.clip(labels.mean(), 0.01, 0.99)
     importance = np.where(labels == 1, 0.5 / share, 0.5 / (1 - share))

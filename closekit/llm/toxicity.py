@@ -70,24 +70,34 @@ def _logit(model: Model, text: str | None) -> float:
     return float(np.tanh(responses(model, embedded(model, text))[0]) @ model["out"] + model["bias"][0])
 
 
+def _model(words: np.ndarray, random: np.random.Generator | None = None) -> Model:
+    """A model of these words that has learnt nothing yet."""
+    random = random or np.random.default_rng(10)
+    model = {
+        "words": words,
+        "embedding": random.normal(0, 0.1, (len(words) + 1, SIZE)).astype("float32"),
+        **{f"filter{w}": random.normal(0, 0.5 / w, (w, SIZE, FILTERS)).astype("float32") for w in WIDTHS},
+        "out": random.normal(0, 0.5, FILTERS * len(WIDTHS)).astype("float32"),
+        "bias": np.zeros(1, "float32"),
+    }
+    model["embedding"][0] = 0
+    return model
+
+
 def train(texts: list[str], labels: np.ndarray, languages: list[str | None], epochs: int = 12, rate: float = 0.1) -> Model:
     """Learn filters on four fifths of the texts, and calibrate thresholds on the rest.
 
-    `middle` is the logit that a score of one half stands for.
+    `middle` is the logit that a score of one half stands for. Without texts
+    nothing is known to be toxic, and every document scores near 0.
     """
+    if not texts:
+        return _model(np.zeros(1, "uint64")) | {"middle": 40.0, "thresholds": {}}
     random = np.random.default_rng(10)
     order = random.permutation(len(texts))
     learn, check = order[len(order) // 5 :], order[: len(order) // 5]
     seen, count = np.unique(np.concatenate([np.unique(features(texts[n])) for n in learn]), return_counts=True)
     words = seen[count >= TEXTS] if (count >= TEXTS).any() else np.zeros(1, "uint64")
-    model = {
-        "words": words,
-        "embedding": random.normal(0, 0.1, (len(words) + 1, SIZE)).astype("float32"),
-        **{f"filter{w}": random.normal(0, 0.5 / w, (w, SIZE, FILTERS)).astype("float32") for w in WIDTHS},
-        "out": random.normal(0, 0.5, FILTERS * len(WIDTHS)).astype("float32"),
-        "bias": np.zeros(1, "float32"),
-    }
-    model["embedding"][0] = 0
+    model = _model(words, random)
     rows = {n: embedded(model, texts[n]) for n in learn}
     # Adagrad: words and filters that moved much move less
     moved = {name: np.full(value.shape, 1e-2, "float32") for name, value in model.items() if name != "words"}
