@@ -22,8 +22,10 @@ from tokenizers import Tokenizer
 
 #: Ids as they are stored and checksummed.
 ID_TYPE = np.dtype("<u4")
-#: Pieces that a worker remembers (about 200 bytes each); of those, it forgets what it has not met lately.
-REMEMBERED = 1_500_000
+#: Bytes of pieces and their ids that a worker remembers; it forgets those it has not met lately.
+REMEMBERED = 80_000_000
+#: What Python needs for a piece besides its characters and ids, in bytes. Longer pieces than LONGEST are not remembered.
+OVERHEAD, LONGEST = 180, 200
 #: Characters of text whose new pieces are encoded in one call.
 CHUNK = 500_000
 #: Stands between pieces that are encoded together; texts that hold it are encoded as they are.
@@ -31,7 +33,7 @@ SEPARATOR = "\x1f"
 
 
 class TextEncoder:
-    """Encodes whole texts to serialized ids; strings of special tokens count as plain text."""
+    """Encodes whole texts to the serialized ids that the tokenizer gives for them."""
 
     #: White space before a blank: such runs are tokens of their own and must stay together.
     _RUN = re.compile(r"\s ")
@@ -47,11 +49,16 @@ class TextEncoder:
             parts["normalizer"] = None
         self._tokenizer = Tokenizer.from_str(json.dumps(parts))
         self._tokenizer.encode_special_tokens = True
+        # a text that holds a special token is encoded whole, as the token counts as one there
+        self._plain = Tokenizer.from_str(definition)
+        special = [re.escape(token["content"]) for token in parts.get("added_tokens") or [] if token["special"]]
+        self._special = re.compile("|".join(special)) if special else None
         # a tokenizer that marks word ends has no tokens for blanks
         self._blank = "" if "</w>" in definition else " "
         self._separator = self._encode(" " + SEPARATOR)
         self._known: dict[str, bytes] = {}
         self._before: dict[str, bytes] = {}
+        self._size = 0
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
@@ -85,6 +92,10 @@ class TextEncoder:
         size = 0
         for text in texts:
             text = text or ""
+            if self._special and self._special.search(text):
+                waiting.append(np.array(self._plain.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes())
+                size += len(text)
+                continue
             if self._lowers:
                 # character by character, so that a capital sigma never becomes a final one
                 text = normalize("NFC", text).replace("\u03a3", "\u03c3").lower()
@@ -96,16 +107,20 @@ class TextEncoder:
         yield from self._join(waiting)
 
     def _join(self, waiting: list[list[str] | bytes]) -> Iterator[bytes]:
-        if len(self._known) > REMEMBERED // 2:
-            self._before, self._known = self._known, {}
+        if self._size > REMEMBERED // 2:
+            self._before, self._known, self._size = self._known, {}, 0
         new = set().union(*(x for x in waiting if isinstance(x, list))).difference(self._known)
         again = {piece: self._before[piece] for piece in new if piece in self._before}
         self._known.update(again)
-        new.difference_update(again)
-        if new:
-            self._learn(list(new))
+        unknown = list(new.difference(again))
+        if unknown:
+            self._learn(unknown)
         for x in waiting:
             yield b"".join(map(self._known.__getitem__, x)) if isinstance(x, list) else x
+        for piece in unknown:
+            if len(piece) > LONGEST:
+                del self._known[piece]
+        self._size += sum(OVERHEAD + len(piece) + len(self._known.get(piece, b"")) for piece in new if len(piece) <= LONGEST)
 
 
 @lru_cache(maxsize=2)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from closekit.llm import html_text, mixing, packing, sharding, token_files
+from closekit.llm import html_text, mixing, packing, quality, sharding, token_files, tokens, toxicity
 from closekit.llm.queries import document_shards
 from closekit.llm.tables import staged
 from closekit.llm.tokens import TextEncoder, tokenizer_definition
@@ -32,11 +33,23 @@ def docs(spark):
     return staged(spark.createDataFrame(rows, "doc_id long, text string, source string, length int").withColumn("ids", F.lit("x")), "docs")
 
 
+def test_encoder_keeps_no_long_pieces_and_bounds_the_others_by_bytes(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED", 200_000)
+    encoder = TextEncoder(tokenizer_definition(TOKENIZERS[1]))
+    whole = Tokenizer.from_str(tokenizer_definition(TOKENIZERS[1]))
+    texts = [text for n in range(40) for text in (f"{n}abc" * 5_000, " ".join(f"w{n}x{m}" for m in range(2_000)))] * 2
+    for text, ids in zip(texts, encoder.encode_all(texts), strict=True):
+        assert memoryview(ids).cast("I").tolist() == whole.encode(text, add_special_tokens=False).ids
+    held = [*encoder._known.items(), *encoder._before.items()]
+    assert max(len(piece) for piece, _ in held) <= tokens.LONGEST
+    # two generations, each of which may go over by what one call adds
+    assert len(held) < 40 * 2_000
+
+
 @pytest.mark.parametrize("name", TOKENIZERS)
 def test_pieces_give_the_ids_of_whole_texts(name):
     definition = tokenizer_definition(name)
     whole = Tokenizer.from_str(definition)
-    whole.encode_special_tokens = True
     texts = [text or "" for text in TEXTS]
     for text, ids in zip(texts, TextEncoder(definition).encode_all(TEXTS), strict=True):
         assert list(memoryview(ids).cast("I")) == whole.encode(text, add_special_tokens=False).ids, text
@@ -197,3 +210,21 @@ def test_articles_count_alone_only_where_they_are_most_of_the_text(spark):
 def test_checksums_of_spark_are_those_of_zlib(spark):
     assert spark.range(1).select(F.crc32(F.lit(b"\x01\x02"))).first()[0] == zlib.crc32(b"\x01\x02")
     assert os.environ["TOKENIZER_DIR"]
+
+
+@pytest.mark.parametrize("page", [" <a b" * 200_000, "<" + "a" * 1_000_000, "<a \"'>x" * 100_000, "<b>" * 100_000 + "</i>" * 100_000])
+def test_malformed_pages_take_no_quadratic_time(page):
+    # made up: a megabyte in which no or few tags are closed
+    start = time.process_time()
+    html_text.page_blocks(page)
+    assert time.process_time() - start < 10
+
+
+def test_classifiers_work_without_labelled_rows(spark):
+    docs = spark.createDataFrame([(1, "a b", "en"), (2, None, None)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    for some in (docs, docs.limit(0)):
+        good = some.select(quality.quality_score(some, quality.quality_model(some, labels))).collect()
+        toxic = some.select(toxicity.toxicity_score(some, toxicity.toxicity_model(some, labels))).collect()
+        assert [row[0] for row in good] == [0.5] * len(good)
+        assert all(row[0] < 0.01 for row in toxic)
