@@ -13,6 +13,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from closekit.functions.amounts import MONEY_SQL, round_cents_sql
 from closekit.functions.codes import clean_partner_code_sql, default_partner_sql
@@ -22,7 +23,7 @@ from closekit.operators import ledger as led
 from closekit.operators import movements as mv
 from closekit.operators import packages as pkg
 from closekit.operators.residual import third_party_residual as _residual
-from closekit.plans import checks, close, controls, reports
+from closekit.plans import checks, close, controls, explain, reports, statements
 from closekit.plans.incremental import read_movements, run_months
 from closekit.plans.restate import restate_close as _restate_close
 from closekit.plans.run import CloseInputs, run_close
@@ -199,7 +200,7 @@ def _check_month_files(spark: SparkSession, folder: str, months: int = LAST_MONT
     checks.assert_month_files(month_from_filename(spark, folder), months)
 
 
-def monthly_movements(spark: SparkSession, folder: str) -> DataFrame:
+def _movements(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly movements of the 2020 close, months 1..12, after checking the month files."""
     _check_month_files(spark, folder)
     return close.monthly_movements(
@@ -208,7 +209,7 @@ def monthly_movements(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def enrich_ledger(spark: SparkSession, folder: str) -> DataFrame:
+def _enriched(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched ledger lines of posting months 1..12 in the reconciliation layout."""
     return close.enrich_ledger(
         scan_ledger(spark, folder), scan_account_map(spark, folder), scan_scopes(spark, folder),
@@ -216,22 +217,40 @@ def enrich_ledger(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _closed(spark: SparkSession, folder: str, mode: int, output: str, schema: StructType) -> DataFrame:
+    """Run a part of the 2020 close into a fresh folder and return one of the CSV outputs it wrote."""
+    run = _run_folder(spark, "close")
+    run_close(spark, CloseInputs.from_folder(spark, folder), run, mode, LAST_MONTH, YEAR, ZEROED_PERIOD)
+    return outputs.read_csv_output(spark, f"{run}/{output_names(YEAR)[output]}", schema)
+
+
+def monthly_movements(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly movements of the 2020 close, written as the year's CSV output and returned from there."""
+    return _closed(spark, folder, 1, "movements", outputs.MOVEMENTS_SCHEMA)
+
+
+def enrich_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched ledger lines of posting months 1..12, written as the year's CSV output and returned from there.
+
+    Beside it lie the quarantine of unreadable lines and the number of undated ones.
+    """
+    return _closed(spark, folder, 2, "ledger", outputs.LEDGER_SCHEMA)
+
+
 def ledger_differences(spark: SparkSession, folder: str) -> DataFrame:
     """Package movement minus ledger amount per close key and posting day."""
-    return close.ledger_differences(monthly_movements(spark, folder), enrich_ledger(spark, folder))
+    return close.ledger_differences(_movements(spark, folder), _enriched(spark, folder))
 
 
 def reconcile(spark: SparkSession, folder: str) -> DataFrame:
-    """Enriched ledger lines stacked on the differences to the package movements."""
-    enriched = enrich_ledger(spark, folder)
-    diffs = close.ledger_differences(monthly_movements(spark, folder), enriched)
-    return close.reconcile(enriched, diffs)
+    """Enriched ledger lines stacked on the differences to the package movements, written as CSV and returned."""
+    return _closed(spark, folder, 0, "reconciliation", outputs.RECONCILIATION_SCHEMA)
 
 
 def reconcile_month_grain(spark: SparkSession, folder: str) -> DataFrame:
     """Differences with ledger lines dated anywhere in the month."""
     return close.ledger_differences(
-        monthly_movements(spark, folder), reports.month_grain(enrich_ledger(spark, folder))
+        _movements(spark, folder), reports.month_grain(_enriched(spark, folder))
     )
 
 
@@ -322,20 +341,22 @@ def project_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ledger_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ledger value that stops the parse of a posting date or amount, for quarantine."""
-    return led.bad_values(scan_ledger(spark, folder))
+    """Every ledger value that stops the parse of a posting date or amount, as written to a quarantine table."""
+    table = f"{_run_folder(spark, 'quarantine')}/bad_values"
+    led.bad_values(scan_ledger(spark, folder)).write.parquet(table)
+    return spark.read.parquet(table)
 
 
 # --- reports --------------------------------------------------------------
 
 def movements_by_scope_class(spark: SparkSession, folder: str) -> DataFrame:
     """Movement totals per period, scope label and account class."""
-    return reports.movements_by_scope_class(monthly_movements(spark, folder))
+    return reports.movements_by_scope_class(_movements(spark, folder))
 
 
 def quarterly_movements(spark: SparkSession, folder: str) -> DataFrame:
     """Movements summed per close key and quarter."""
-    return reports.quarterly_movements(monthly_movements(spark, folder))
+    return reports.quarterly_movements(_movements(spark, folder))
 
 
 def partner_balances(spark: SparkSession, folder: str) -> DataFrame:
@@ -345,17 +366,17 @@ def partner_balances(spark: SparkSession, folder: str) -> DataFrame:
 
 def ledger_by_partner_method(spark: SparkSession, folder: str) -> DataFrame:
     """Ledger lines and totals per posting month, unit and partner consolidation method."""
-    return reports.ledger_by_partner_method(enrich_ledger(spark, folder))
+    return reports.ledger_by_partner_method(_enriched(spark, folder))
 
 
 def reconciliation_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per unit and month: package movement, mapped and unmapped ledger, difference."""
-    return reports.reconciliation_summary(monthly_movements(spark, folder), enrich_ledger(spark, folder))
+    return reports.reconciliation_summary(_movements(spark, folder), _enriched(spark, folder))
 
 
 def reconcile_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per month: package, ledger, unmapped and difference totals, which must tie."""
-    moves, enriched = monthly_movements(spark, folder), enrich_ledger(spark, folder)
+    moves, enriched = _movements(spark, folder), _enriched(spark, folder)
     return reports.reconcile_totals(moves, enriched, close.ledger_differences(moves, enriched))
 
 
@@ -402,7 +423,7 @@ def scope_changes(spark: SparkSession, folder: str) -> DataFrame:
 def movement_ytd_check(spark: SparkSession, folder: str) -> DataFrame:
     """Per unit and month: YTD total against the movements booked so far, and the gap."""
     scoped = join_package_scope(spark, folder).where(f"month BETWEEN 1 AND {LAST_MONTH}")
-    return reports.movement_ytd_check(scoped, monthly_movements(spark, folder), LAST_MONTH)
+    return reports.movement_ytd_check(scoped, _movements(spark, folder), LAST_MONTH)
 
 
 # --- controls -------------------------------------------------------------
@@ -433,7 +454,7 @@ def duplicate_account_mappings(spark: SparkSession, folder: str) -> DataFrame:
 def dropped_rows_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Rows the close drops or leaves unreconciled, counted by reason."""
     return controls.dropped_rows_audit(
-        _parsed_ledger_raw(spark, folder), enrich_ledger(spark, folder), clean_package(spark, folder), YEAR
+        _parsed_ledger_raw(spark, folder), _enriched(spark, folder), clean_package(spark, folder), YEAR
     )
 
 
@@ -453,7 +474,7 @@ def _run_folder(spark: SparkSession, name: str) -> str:
 def write_outputs(spark: SparkSession, folder: str) -> DataFrame:
     """Write the monthly movements as the year's CSV output and read the folder back."""
     target = f"{_run_folder(spark, 'outputs')}/{output_names(YEAR)['movements']}"
-    outputs.write_csv_output(monthly_movements(spark, folder), target)
+    outputs.write_csv_output(_movements(spark, folder), target)
     return outputs.read_csv_output(spark, target, outputs.MOVEMENTS_SCHEMA)
 
 
@@ -509,9 +530,10 @@ def scope_method_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def restate_close(spark: SparkSession, folder: str) -> DataFrame:
-    """Close with the late ledger lines: every reconciliation difference that they change."""
-    inputs, late = CloseInputs.from_folder(spark, folder), _raw(spark, folder, "ledger_late")
-    return _restate_close(spark, inputs, late, _run_folder(spark, "restated"), LAST_MONTH, YEAR, ZEROED_PERIOD)
+    """Close the year, then reopen it for the late ledger lines: every reconciliation difference that they change."""
+    inputs, late, run = CloseInputs.from_folder(spark, folder), _raw(spark, folder, "ledger_late"), _run_folder(spark, "restated")
+    run_close(spark, inputs, run, 0, LAST_MONTH, YEAR, ZEROED_PERIOD)
+    return _restate_close(spark, inputs, late, run, LAST_MONTH, YEAR, ZEROED_PERIOD)
 
 
 def ingest_workbooks(spark: SparkSession, folder: str) -> DataFrame:
@@ -529,8 +551,8 @@ def union_batches(spark: SparkSession, folder: str) -> DataFrame:
 
     The input of the differences: the ledger side enters negated.
     """
-    moves = monthly_movements(spark, folder).selectExpr("'package' AS side", *close.DIFFERENCE_KEY, "p_amount")
-    ledger = enrich_ledger(spark, folder).selectExpr(
+    moves = _movements(spark, folder).selectExpr("'package' AS side", *close.DIFFERENCE_KEY, "p_amount")
+    ledger = _enriched(spark, folder).selectExpr(
         "'ledger' AS side", *close.DIFFERENCE_KEY, f"CAST(-p_amount AS {MONEY_SQL}) AS p_amount"
     )
     return close.union_batches(moves, ledger)
@@ -538,8 +560,8 @@ def union_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 def union_with_source(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched ledger lines tagged 'SAP' stacked on the differences tagged 'Differences'."""
-    enriched = enrich_ledger(spark, folder)
-    diffs = close.ledger_differences(monthly_movements(spark, folder), enriched)
+    enriched = _enriched(spark, folder)
+    diffs = close.ledger_differences(_movements(spark, folder), enriched)
     return close.union_with_source({"SAP": enriched, "Differences": diffs}, close.ENRICHED_COLUMNS)
 
 
@@ -558,3 +580,36 @@ def intercompany_mismatches(spark: SparkSession, folder: str) -> DataFrame:
 def package_ledger_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per month of 2020, units that send a package but post no ledger lines, or the other way round."""
     return controls.package_ledger_coverage(clean_package(spark, folder), _parsed_ledger_raw(spark, folder), YEAR)
+
+
+# --- statements and explanations -------------------------------------------
+
+def consolidated_statement(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month and account: the units' packages by consolidated share, less what they hold against each other."""
+    return statements.consolidated_statement(clean_package(spark, folder), scan_scopes(spark, folder))
+
+
+def trial_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Opening balance, debits, credits and closing balance per company, local account and month of 2020."""
+    return statements.trial_balance(_parsed_ledger_raw(spark, folder), YEAR)
+
+
+def partner_ageing(spark: SparkSession, folder: str) -> DataFrame:
+    """Open balance-sheet items per company, account and partner at year end, by age."""
+    return statements.partner_ageing(_parsed_ledger_raw(spark, folder), scan_account_map(spark, folder), f"{YEAR}-12-31")
+
+
+def explain_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Reconciliation differences per unit, account and month, split by what they cancel out between."""
+    return explain.explain_differences(ledger_differences(spark, folder))
+
+
+def unit_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each unit's scope attributes over both years, with validity dates."""
+    next_year = src.scan_scopes(_raw(spark, folder, "scopes_2021"))
+    return explain.unit_history({YEAR: scan_scopes(spark, folder), YEAR + 1: next_year})
+
+
+def suggest_account_mappings(spark: SparkSession, folder: str) -> DataFrame:
+    """Consolidation accounts that suit the local accounts without one."""
+    return explain.suggest_account_mappings(scan_ledger(spark, folder), scan_account_map(spark, folder))

@@ -175,6 +175,11 @@ def ledger_quarantine(ledger: DataFrame) -> DataFrame:
     return quarantine(conform_ledger(ledger))
 
 
+def undated_lines(ledger: DataFrame) -> DataFrame:
+    """How many ledger lines the enrichment drops for want of a posting date, per file."""
+    return ledger.where("posting_date IS NULL").groupBy("source_file").agg(F.count("*").alias("lines"))
+
+
 def ledger_differences(movements: DataFrame, enriched: DataFrame, key=DIFFERENCE_KEY) -> DataFrame:
     """Package movement minus ledger amount per fully keyed close key; zeros stay, no rounding.
 

@@ -13,7 +13,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["packages", "scopes", "scope_labels", "account_map", "ledger", "source_files"]
+TABLES = ["packages", "scopes", "scope_labels", "account_map", "ledger", "source_files", "scopes_2021", "ledger_late"]
 
 
 def data_dir(scale: str) -> str:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import shutil
 from decimal import Decimal
 
 import pytest
@@ -17,12 +16,13 @@ from closekit.sources import tables as src
 
 def test_a_second_package_file_of_a_month_stops_the_next_call(spark, small_dir, tmp_path):
     folder = tmp_path / "tables"
-    shutil.copytree(small_dir, folder)
+    folder.mkdir()
+    for name in ("scopes", "scope_labels"):
+        src.read_table(spark, small_dir, name).write.parquet(str(folder / f"{name}.parquet"))
     packages = src.read_table(spark, small_dir, "packages")
-    path = str(tmp_path / "packages")
-    packages.write.parquet(path)
-    (folder / "packages.parquet").rename(folder / "before")
-    shutil.move(path, folder / "packages.parquet")
+    packages.write.parquet(str(folder / "packages.parquet"))
+    for name in ("account_map", "ledger"):
+        packages.limit(0).write.parquet(str(folder / f"{name}.parquet"))
     assert jobs.monthly_movements(spark, str(folder)).count() > 0
     late = packages.where("source_file = 'pkg 03M.csv'").selectExpr("'pkg again 03M.csv' AS source_file", "* EXCEPT (source_file)")
     late.write.mode("append").parquet(str(folder / "packages.parquet"))
