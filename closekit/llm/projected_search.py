@@ -4,8 +4,8 @@ Vectors are projected on a few random normal directions. The projected distance
 of two vectors, squared and divided by their true one, follows a chi-square
 law, whatever the data. A small kd-tree over the projections yields neighbours
 in the order of projected distance; their true distances are measured until the
-test says that a nearer vector is still to come only with a small, chosen
-probability. So there is no cap on the vectors looked at: hard queries look at more.
+test finds a nearer vector still to come less likely than chosen. So there is no
+cap on the vectors looked at: hard queries look at more.
 
 The largest inner product becomes the nearest vector by one more component
 that gives all vectors of a block the same length.
@@ -22,8 +22,11 @@ from pyspark.sql import functions as F
 from closekit.llm.tables import staged
 from closekit.llm.vectors import VECTORS_PER_BLOCK, Hits, best_of_blocks, blocks, complete
 
-#: Directions (an even number), vectors in a leaf, and how sure the stopping test has to be.
-DIRECTIONS, LEAF, CONFIDENCE = 8, 128, 0.97
+#: Directions (an even number), vectors in a leaf, and how sure the stopping test has to be. A leaf's box is nearer
+#: than most of its vectors, so far more neighbours are found than that: 96% where all vectors lie far apart.
+DIRECTIONS, LEAF, CONFIDENCE = 8, 128, 0.3
+#: Leaves that a query looks at between two stopping tests.
+LEAVES_PER_STEP = 8
 
 
 def chi_square_quantile(sure: float, degrees: int) -> float:
@@ -100,24 +103,32 @@ def search_tree(row, query_ids: np.ndarray, queries: np.ndarray, k: int, sure: f
     scores = np.full((len(queries), k), -np.inf)
     places = np.zeros((len(queries), k), "int64")
     active = np.arange(len(queries))
-    for turn in range(len(ends)):
-        leaf = order[active, turn]
+    width = int((ends - starts).max())
+    for turn in range(0, len(ends), LEAVES_PER_STEP):
+        leaves = order[active, turn : turn + LEAVES_PER_STEP]
         # the squared distance of the k-th best; rounding must not end the search among equal vectors
         reach = np.maximum(0, squares[active] + longest - 2 * scores[active, -1]) + 1e-9 * (squares[active] + longest)
-        more = apart[active, leaf] <= limit * reach
-        active, leaf = active[more], leaf[more]
+        near = apart[active[:, None], leaves] <= limit * reach[:, None]
+        more = near[:, 0]
+        active, leaves, near = active[more], leaves[more], near[more]
         if not len(active):
             break
+        found = np.full((*leaves.shape, width), -np.inf)
+        asker, nth = np.nonzero(near)
+        leaf = leaves[asker, nth]
         by_leaf = leaf.argsort(kind="stable")
         for some in np.split(by_leaf, np.flatnonzero(np.diff(leaf[by_leaf])) + 1):
-            asking, inside = active[some], slice(starts[leaf[some[0]]], ends[leaf[some[0]]])
+            asking, inside = active[asker[some]], slice(starts[leaf[some[0]]], ends[leaf[some[0]]])
             # rounded, so that equal vectors tie wherever they lie in a block
-            found = np.round(queries[asking] @ vectors[inside].T, 12)
-            asker, own = np.nonzero(ids[inside] == query_ids[asking][:, None])
-            same = (vectors[inside][own] == queries[asking[asker]]).all(axis=1)
-            found[asker[same], own[same]] = -np.inf
-            at = np.broadcast_to(np.arange(inside.start, inside.stop), found.shape)
-            scores[asking], places[asking] = _merged(np.c_[scores[asking], found], np.c_[places[asking], at], ids, k)
+            products = np.round(queries[asking] @ vectors[inside].T, 12)
+            who, own = np.nonzero(ids[inside] == query_ids[asking][:, None])
+            same = (vectors[inside][own] == queries[asking[who]]).all(axis=1)
+            products[who[same], own[same]] = -np.inf
+            found[asker[some], nth[some], : products.shape[1]] = products
+        at = np.minimum(starts[leaves][:, :, None] + np.arange(width), len(ids) - 1)
+        wide = (len(active), -1)
+        merged = _merged(np.c_[scores[active], found.reshape(wide)], np.c_[places[active], at.reshape(wide)], ids, k)
+        scores[active], places[active] = merged
     who, rank = np.nonzero(scores > -np.inf)
     hits = places[who, rank]
     return who, ids[hits], (queries[who] * vectors[hits]).sum(axis=1)

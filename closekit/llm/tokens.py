@@ -120,7 +120,8 @@ class TextEncoder:
         for piece in unknown:
             if len(piece) > LONGEST:
                 del self._known[piece]
-        self._size += sum(OVERHEAD + len(piece) + len(self._known.get(piece, b"")) for piece in new if len(piece) <= LONGEST)
+                new.remove(piece)
+        self._size += OVERHEAD * len(new) + sum(map(len, new)) + sum(map(len, map(self._known.__getitem__, new)))
 
 
 @lru_cache(maxsize=2)
