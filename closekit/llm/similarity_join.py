@@ -2,9 +2,10 @@
 
 Texts with equal words are one text with copies. Of the others, those that agree
 in a band of MinHash values may be similar, and connected ones form a candidate
-group. Within a group every pair is looked at, in tiles of bounded size: MinHash
-values are compared a few at a time, and a pair is dropped once the posterior
-probability that its similarity reaches the threshold is below a tolerance.
+group. A group is compared in tiles of bounded size, and texts of two tiles only if
+they share a band with the other tile. MinHash values are compared a few at a time, and
+a pair is dropped once the posterior probability that its similarity reaches the
+threshold is below a tolerance.
 What is left is verified on the n-grams themselves. A tile returns sums per text
 rather than pairs, so a group of a thousand near copies gives a thousand rows.
 """
@@ -139,6 +140,31 @@ def links_in_tile(tile: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"node": node, "least": least, "links": count.astype("int64")})[count > 0]
 
 
+def _members(groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """`texts` that belong to a candidate group, each with its tile there and the number of tiles."""
+    tiles = groups.groupBy("component").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
+    members = groups.join(texts.drop("words"), "node").join(tiles, "component")
+    return members.withColumn("tile", F.pmod(F.xxhash64("node"), "tiles").cast("int"))
+
+
+def tile_pairs(members: DataFrame) -> DataFrame:
+    """The pairs of tiles in which each text is compared: node, low, high.
+
+    Within its own tile a text meets all others. Another tile it visits only if it
+    shares a band with a text there, so a long chain of texts, each like the next,
+    costs in proportion to its length. `members` has node, tile, tiles and bands.
+    """
+    held = members.where("tiles > 1").select("node", "tile", F.explode("bands").alias("band"))
+    tiles_of_band = held.groupBy("band").agg(F.collect_set("tile").alias("others"))
+    visits = held.join(tiles_of_band, "band").groupBy("node", "tile").agg(F.array_distinct(F.flatten(F.collect_set("others"))).alias("others"))
+    alone = members.where("tiles = 1").select("node", "tile", F.array("tile").alias("others"))
+    return (
+        alone.unionByName(visits)
+        .withColumn("other", F.explode("others"))
+        .select("node", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"))
+    )
+
+
 def _named_first() -> Column:
     """Orders the rows of a class: by doc_id, those without one last."""
     return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
@@ -169,17 +195,11 @@ def _classes(docs: DataFrame) -> DataFrame:
     common = held.groupBy("band").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
     groups = components(held.join(common, "band").select(F.col("node").alias("a"), "b"))
 
-    members = groups.join(texts.drop("words", "bands"), "node").join(
-        groups.groupBy("component").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles")), "component"
-    )
+    members = staged(_members(groups, texts), "members")
     whole = docs.select("text", F.col("doc_id").alias("of"), F.col("text_hash").alias("hash"))
     same = F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("hash"))
-    with_text = members.join(whole, same).dropDuplicates(["node"])
-    tiles = (
-        with_text.withColumn("tile", F.pmod(F.xxhash64("node"), "tiles").cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .select("component", "node", "copies", "text", "tile", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"))
-    )
+    with_text = members.drop("bands").join(whole, same).dropDuplicates(["node"])
+    tiles = with_text.join(tile_pairs(members), "node").select("component", "node", "copies", "text", "tile", "low", "high")
     found = tiles.groupBy("component", "low", "high").applyInPandas(links_in_tile, "node long, least long, links long")
     found = staged(found, "similar-texts")
 

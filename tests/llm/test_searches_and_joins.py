@@ -113,6 +113,20 @@ def test_join_equals_brute_force_also_in_a_large_group(spark, monkeypatch):
     assert similarity_join.similar_documents(docs.limit(0)).count() == 0
 
 
+def test_a_chain_of_similar_texts_costs_in_proportion_to_its_length(spark, monkeypatch):
+    monkeypatch.setattr(similarity_join, "TILE", 16)
+    words = [f"w{n}" for n in range(15 * 160 + 200)]
+    docs = spark.createDataFrame([(n, " ".join(words[15 * n : 15 * n + 200])) for n in range(160)], "doc_id long, text string")
+    got = sorted(map(tuple, similarity_join.similar_documents(docs).collect()))
+    assert got == [(n, 0, 1 if n in (0, 159) else 2) for n in range(160)]
+
+    # each text shares a band with the next alone, so it visits three tiles at most, however many there are
+    members = spark.range(2000).selectExpr("id AS node", "CAST(id % 125 AS INT) AS tile", "125 AS tiles", "array(id, id + 1) AS bands")
+    visits = [tuple(row) for row in similarity_join.tile_pairs(members).collect()]
+    assert len(visits) == len(set(visits)) == 3 * 2000 - 2
+    assert {(low, high) for node, low, high in visits if node == 7} == {(6, 7), (7, 7), (7, 8)}
+
+
 def test_all_pruning_tests_together_lose_less_than_the_bands():
     like, rows, values = similarity_join.SIMILARITY, similarity_join.ROWS, similarity_join.BANDS * similarity_join.ROWS
     chances = {0: 1.0}  # of a pair at the least similarity that is still there, by equal values
