@@ -1,9 +1,9 @@
 """Token ids of whole texts.
 
 Encoding is the costly part of every job on tokens, and most words of a corpus
-repeat. Neither tokenizer family used here merges across a blank, so a text is
-cut before its blanks, every distinct piece is encoded once per worker, and
-the ids of the pieces are joined. The ids equal those of the whole text.
+repeat. Neither tokenizer family used here merges across the end of a word, so
+a text is cut there, every distinct piece is encoded once per worker, and the
+ids of the pieces are joined. The ids equal those of the whole text.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from unicodedata import normalize
@@ -23,22 +24,27 @@ from tokenizers import Tokenizer
 #: Ids as they are stored and checksummed.
 ID_TYPE = np.dtype("<u4")
 #: Bytes of pieces and their ids that a worker remembers; it forgets those it has not met lately.
-REMEMBERED = 80_000_000
+REMEMBERED = 160_000_000
 #: What Python needs for a piece besides its characters and ids, in bytes. Longer pieces than LONGEST are not remembered.
 OVERHEAD, LONGEST = 180, 200
 #: Characters of text whose new pieces are encoded in one call.
 CHUNK = 500_000
-#: Stands between pieces that are encoded together; texts that hold it are encoded as they are.
-SEPARATOR = "\x1f"
+# Spark keeps every core busy with a task of its own
+os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 
 class TextEncoder:
     """Encodes whole texts to the serialized ids that the tokenizer gives for them."""
 
-    #: White space before a blank: such runs are tokens of their own and must stay together.
-    _RUN = re.compile(r"\s ")
-    _ASCII_RUNS = ("  ", "\n ", "\t ", "\r ", "\v ", "\f ")
-    _WORD = re.compile(r"\s*\S+|\s+")
+    #: Words of Latin letters, ASCII marks but apostrophes, a line break before a word, and else all up to the
+    #: next white space. Python counts four control characters as white space that tokenizers don't.
+    _PIECE = re.compile(
+        r" ?[{L}]++(?=[ \n{M}]|\Z)|\n(?=[{L}])| ?[{M}]++(?=[ \n{L}]|\Z)|{S}*+[\S\x1c-\x1f]++|{S}++".replace(
+            "{L}", "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
+        )
+        .replace("{M}", r"!-&(-/:-@\[-`{-~")
+        .replace("{S}", r"[^\S\x1c-\x1f]")
+    )
 
     def __init__(self, definition: str):
         parts = json.loads(definition)
@@ -53,38 +59,14 @@ class TextEncoder:
         self._plain = Tokenizer.from_str(definition)
         special = [re.escape(token["content"]) for token in parts.get("added_tokens") or [] if token["special"]]
         self._special = re.compile("|".join(special)) if special else None
-        # a tokenizer that marks word ends has no tokens for blanks
-        self._blank = "" if "</w>" in definition else " "
-        self._separator = self._encode(" " + SEPARATOR)
         self._known: dict[str, bytes] = {}
         self._before: dict[str, bytes] = {}
         self._size = 0
 
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
-
-    def _pieces(self, text: str) -> list[str]:
-        """A text cut before its blanks. The blank is left out; pieces that had none start with SEPARATOR."""
-        if not self._blank:
-            return text.split(" ")
-        if any(run in text for run in self._ASCII_RUNS) if text.isascii() else self._RUN.search(text):
-            return [SEPARATOR + piece for piece in self._WORD.findall(text)]
-        pieces = text.split(" ")
-        pieces[0] = SEPARATOR + pieces[0]
-        return pieces
-
     def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces: those that follow a blank together, cut at the separators."""
-        for piece in pieces:
-            if piece[:1] == SEPARATOR:
-                self._known[piece] = self._encode(piece[1:]).tobytes()
-        pieces = [piece for piece in pieces if piece[:1] != SEPARATOR]
-        after = "" if self._blank else " "
-        ids = self._encode("".join(f"{self._blank}{piece} {SEPARATOR}{after}" for piece in pieces))
-        ends = np.flatnonzero(ids == self._separator[-1]) + 1
-        starts, width, blob = np.r_[0, ends][:-1] * 4, 4 * len(self._separator), ids.tobytes()
-        for piece, start, end in zip(pieces, starts.tolist(), (ends * 4 - width).tolist(), strict=True):
-            self._known[piece] = blob[start:end]
+        encodings = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+        for piece, encoding in zip(pieces, encodings, strict=True):
+            self._known[piece] = array("I", encoding.ids).tobytes()
 
     def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text, null counting as empty."""
@@ -99,7 +81,7 @@ class TextEncoder:
             if self._lowers:
                 # character by character, so that a capital sigma never becomes a final one
                 text = normalize("NFC", text).replace("\u03a3", "\u03c3").lower()
-            waiting.append(self._encode(text).tobytes() if SEPARATOR in text else self._pieces(text))
+            waiting.append(self._PIECE.findall(text))
             size += len(text)
             if size > CHUNK:
                 yield from self._join(waiting)

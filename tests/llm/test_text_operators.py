@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 import time
 import zlib
@@ -55,6 +56,18 @@ def test_pieces_give_the_ids_of_whole_texts(name):
         assert list(memoryview(ids).cast("I")) == whole.encode(text, add_special_tokens=False).ids, text
 
 
+@pytest.mark.parametrize("name", TOKENIZERS)
+def test_cuts_never_part_what_a_tokenizer_keeps_together(name):
+    parts = [" ", "  ", "\n", "\t", "\r\n", "\xa0", "\x1f", ".", ",", "...", "***", "_", "-", "'", "'s", "'ll", "12", "\u00bd", "a", "The",
+             "\u00e9", "\u00df", "\u0130", "\u03a3", "\u0251", "\u0301", "\u4e2d", "\u0439", "\U0001f600", "\u00d7"]
+    chance = random.Random(7)
+    texts = ["".join(chance.choices(parts, k=chance.randrange(30))) for _ in range(5_000)]
+    definition = tokenizer_definition(name)
+    whole = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
+    for text, ids, expected in zip(texts, TextEncoder(definition).encode_all(texts), whole, strict=True):
+        assert memoryview(ids).cast("I").tolist() == expected.ids, text
+
+
 def test_packing_places_every_piece_once_without_gaps(docs):
     pieces = staged(packing.token_pieces(docs, tokenizer_definition(TOKENIZERS[0]), 64), "pieces")
     placed = packing.packed(pieces, 64)
