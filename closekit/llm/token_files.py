@@ -38,6 +38,8 @@ INDEX = np.dtype([("key", "<i8"), ("end", "<u8"), ("ids", "<u8")])
 #: Documents that the dictionary is trained on, about, characters of each, and its size in bytes.
 SAMPLES, SAMPLE_LENGTH, DICTIONARY_BYTES = 2_000, 8_000, 65_536
 LEVEL = 3
+#: Bytes of pieces that a worker's encoder remembers: more than elsewhere, as such a job does little but encode.
+REMEMBERED = 160_000_000
 
 
 def train_dictionary(samples: Iterable[bytes]) -> bytes:
@@ -141,7 +143,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         definition, dictionary = shared.value
-        encoder = text_encoder(definition)
+        encoder = text_encoder(definition, REMEMBERED)
         store, at = _store(folder)
         name, writer, first = f"{uuid.uuid4().hex}.tok", None, None
         for batch in batches:

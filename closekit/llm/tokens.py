@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 #: Ids as they are stored and checksummed.
 ID_TYPE = np.dtype("<u4")
 #: Bytes of pieces and their ids that a worker remembers; it forgets those it has not met lately.
-REMEMBERED = 160_000_000
+REMEMBERED = 80_000_000
 #: What Python needs for a piece besides its characters and ids, in bytes. Longer pieces than LONGEST are not remembered.
 OVERHEAD, LONGEST = 180, 200
 #: Characters of text whose new pieces are encoded in one call.
@@ -46,7 +46,8 @@ class TextEncoder:
         .replace("{S}", r"[^\S\x1c-\x1f]")
     )
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, remembered: int | None = None):
+        self._remembered = remembered or REMEMBERED
         parts = json.loads(definition)
         steps = (parts["normalizer"] or {}).get("normalizers", [])
         # normalizing here, a whole text at a time, is faster; blanks don't matter to such a tokenizer
@@ -89,7 +90,7 @@ class TextEncoder:
         yield from self._join(waiting)
 
     def _join(self, waiting: list[list[str] | bytes]) -> Iterator[bytes]:
-        if self._size > REMEMBERED // 2:
+        if self._size > self._remembered // 2:
             self._before, self._known, self._size = self._known, {}, 0
         new = set().union(*(x for x in waiting if isinstance(x, list))).difference(self._known)
         again = {piece: self._before[piece] for piece in new if piece in self._before}
@@ -107,9 +108,9 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=2)
-def text_encoder(definition: str) -> TextEncoder:
-    """The worker's encoder for a tokenizer definition."""
-    return TextEncoder(definition)
+def text_encoder(definition: str, remembered: int | None = None) -> TextEncoder:
+    """The worker's encoder for a tokenizer definition, which remembers `remembered` bytes (default: REMEMBERED)."""
+    return TextEncoder(definition, remembered)
 
 
 def tokenizer_definition(name: str, folder: str | None = None) -> str:
