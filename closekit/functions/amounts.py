@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 MONEY_SQL = "DECIMAL(38, 6)"
 
-# A plain decimal number once commas are gone: optional sign, digits, at most one point.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\\z"
+# A plain decimal number once commas are gone: optional sign, digits, at most one point; outer spaces don't count.
+DECIMAL_NUMBER = r"^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+) *\\z"
 
 
 def _number_text(c: str) -> str:
-    return f"trim(replace({c}, ',', ''))"
+    return f"replace({c}, ',', '')"
 
 
 def parse_amount_sql(c: str) -> str:

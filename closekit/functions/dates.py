@@ -11,30 +11,32 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # \\z is the end of the text; $ would also allow a line break after it.
-YMD_SLASH = r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})\\z"
-DMY_SLASH = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\\z"
-YMD_DASH = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\\z"
+YMD_SLASH = r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}\\z"
+YMD = r"^[0-9]{4}(/[0-9]{1,2}/|-[0-9]{1,2}-)[0-9]{1,2}\\z"
+DMY_SLASH = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\\z"
 
 
-def _form_sql(text: str, pattern: str, order: tuple[int, int, int]) -> str:
-    """The calendar date a text writes in one form, or null (also for impossible days)."""
-    y, m, d = (f"regexp_extract({text}, '{pattern}', {i})" for i in order)
-    iso = f"concat_ws('-', {y}, lpad({m}, 2, '0'), lpad({d}, 2, '0'))"
-    return f"CASE WHEN {text} RLIKE '{pattern}' THEN try_cast({iso} AS DATE) END"
+def _year_first_sql(text: str, pattern: str) -> str:
+    """WHEN branch: the calendar date of a text that names the year first; null for impossible days."""
+    return f"WHEN {text} RLIKE '{pattern}' THEN try_cast(replace({text}, '/', '-') AS DATE)"
 
 
 def parse_posting_date_sql(c: str) -> str:
-    """Cut at the first space (dropping any time), then read yyyy/M/d, d/M/yyyy or yyyy-M-d."""
+    """Cut at the first space (dropping any time), then read yyyy/M/d, d/M/yyyy or yyyy-M-d.
+
+    One match tells the form and plain text functions reorder the parts, as every ledger line pays for this.
+    """
     head = f"substring_index({c}, ' ', 1)"
+    day_first = ", ".join(f"split_part({head}, '/', {part})" for part in (3, 2, 1))
     return (
-        f"coalesce({_form_sql(head, YMD_SLASH, (1, 2, 3))}, "
-        f"{_form_sql(head, DMY_SLASH, (3, 2, 1))}, {_form_sql(head, YMD_DASH, (1, 2, 3))})"
+        f"CASE {_year_first_sql(head, YMD)} "
+        f"WHEN {head} RLIKE '{DMY_SLASH}' THEN try_cast(concat_ws('-', {day_first}) AS DATE) END"
     )
 
 
 def parse_slash_date_sql(c: str) -> str:
     """A date written yyyy/M/d (entry and document dates), else null."""
-    return _form_sql(c, YMD_SLASH, (1, 2, 3))
+    return f"CASE {_year_first_sql(c, YMD_SLASH)} END"
 
 
 def is_bad_posting_date_sql(c: str) -> str:
