@@ -59,6 +59,14 @@ def enrich_stream(
     return queries
 
 
+def ledger_totals(ledger: DataFrame) -> DataFrame:
+    """Lines and amount per (company, posting month) of the lines whose date and local amount are readable."""
+    lines = with_parsed_values(ledger, ["amount_local"]).where("pe IS NOT NULL AND amount_local_value IS NOT NULL")
+    return lines.groupBy(F.col("company_code").alias("ru"), "month").agg(
+        F.expr("count(*) AS lines"), F.expr(f"CAST(sum(amount_local_value) AS {MONEY_SQL}) AS amount")
+    )
+
+
 def totals_stream(ledger_stream: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Running lines and amount per (company, posting month) of readable lines.
 
@@ -68,10 +76,7 @@ def totals_stream(ledger_stream: DataFrame, output: str, checkpoint: str, availa
     own again. The state has as many partitions as ``spark.sql.shuffle.partitions``
     says when the query first starts.
     """
-    lines = with_parsed_values(ledger_stream).where("pe IS NOT NULL AND amount_local_value IS NOT NULL")
-    totals = lines.groupBy(F.col("company_code").alias("ru"), "month").agg(
-        F.expr("count(*) AS lines"), F.expr(f"CAST(sum(amount_local_value) AS {MONEY_SQL}) AS amount")
-    )
+    totals = ledger_totals(ledger_stream)
 
     def write_version(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{output}/version={batch_id}")

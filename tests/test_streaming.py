@@ -13,7 +13,13 @@ from closekit.plans.incremental import read_movements
 from closekit.schemas import LEDGER_COLUMNS, LEDGER_HEADERS
 from closekit.sources import tables as src
 from closekit.sources.csv_files import read_ledger_csv
-from closekit.streaming.ledger import enrich_stream, read_ledger_stream, read_running_totals, totals_stream
+from closekit.streaming.ledger import (
+    enrich_stream,
+    ledger_totals,
+    read_ledger_stream,
+    read_running_totals,
+    totals_stream,
+)
 from closekit.streaming.packages import movements_stream, read_package_stream
 from conftest import rows_of_spark
 
@@ -87,6 +93,12 @@ def test_ledger_totals_stream_across_a_restart(spark, small_dir, ledger_files):
         rows_of_spark(want.select("ru", "month", "count(1)", "sum(p_amount)"))
 
 
+def test_running_totals_parse_only_the_amount_they_add_up(spark, small_dir, capsys):
+    ledger_totals(jobs.scan_ledger(spark, small_dir)).explain()
+    plan = capsys.readouterr().out
+    assert "amount_local" in plan and "amount_doc" not in plan and "gl_amount" not in plan
+
+
 def test_package_stream_months_in_order(spark, small_dir):
     raw = src.read_table(spark, small_dir, "packages")
     base = tempfile.mkdtemp(prefix="closekit-pkgstream-")
