@@ -2,8 +2,8 @@
 
 Encoding is the costly part of every job on tokens, and most words of a corpus
 repeat. Neither tokenizer family used here merges across the end of a word, so
-a text is cut there, every distinct piece is encoded once per worker, and the
-ids of the pieces are joined. The ids equal those of the whole text.
+texts are cut there, many at a time, each distinct word is looked up once, a new
+one is encoded once per worker, and the ids are joined. They equal those of the whole text.
 """
 
 from __future__ import annotations
@@ -14,12 +14,16 @@ import re
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, islice
 from unicodedata import normalize
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 #: Ids as they are stored and checksummed.
 ID_TYPE = np.dtype("<u4")
@@ -27,8 +31,14 @@ ID_TYPE = np.dtype("<u4")
 REMEMBERED = 80_000_000
 #: What Python needs for a piece besides its characters and ids, in bytes. Longer pieces than LONGEST are not remembered.
 OVERHEAD, LONGEST = 180, 200
-#: Characters of text whose new pieces are encoded in one call.
-CHUNK = 500_000
+#: Characters of text whose distinct words are looked up together.
+CHUNK = 4_000_000
+#: Marks the places where such a text is cut into words; a text that holds this character is encoded whole.
+CUT = "\0"
+#: The character that byte-level tokenizers write for each byte: itself if it is visible, else one beyond the bytes.
+_VISIBLE = {char for char in ByteLevel.alphabet() if ord(char) < 256}
+_BEYOND = iter(sorted(set(ByteLevel.alphabet()) - _VISIBLE))
+BYTES = {byte: chr(byte) if chr(byte) in _VISIBLE else next(_BEYOND) for byte in range(256)}
 # Spark keeps every core busy with a task of its own
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
@@ -36,15 +46,21 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 class TextEncoder:
     """Encodes whole texts to the serialized ids that the tokenizer gives for them."""
 
-    #: Words of Latin letters, ASCII marks but apostrophes, a line break before a word, and else all up to the
+    _LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
+    #: ASCII marks but apostrophes, with which some endings are tokens.
+    _MARKS = r"!-&(-/:-@\[-`{-~"
+    #: Words of Latin letters, marks, a line break before a word, and else all up to the
     #: next white space. Python counts four control characters as white space that tokenizers don't.
     _PIECE = re.compile(
-        r" ?[{L}]++(?=[ \n{M}]|\Z)|\n(?=[{L}])| ?[{M}]++(?=[ \n{L}]|\Z)|{S}*+[\S\x1c-\x1f]++|{S}++".replace(
-            "{L}", "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
-        )
-        .replace("{M}", r"!-&(-/:-@\[-`{-~")
+        r" ?[{L}]++(?=[ \n{M}]|\Z)|\n(?=[{L}])| ?[{M}]++(?=[ \n{L}]|\Z)|{S}*+[\S\x1c-\x1f]++|{S}++".replace("{L}", _LETTERS)
+        .replace("{M}", _MARKS)
         .replace("{S}", r"[^\S\x1c-\x1f]")
     )
+    _WORD = re.compile(f" ?[{_LETTERS}]+")
+    #: The end of a word before a mark.
+    _END = f"([{_LETTERS}])([{_MARKS}])"
+    #: A blank within a run of white space, before which a text can't be cut.
+    _RUN = r"{S} (?:{S}|\z)".replace("{S}", r"[\p{Z}\t-\r\x1c-\x1f\x{85}]")
 
     def __init__(self, definition: str, remembered: int | None = None):
         self._remembered = remembered or REMEMBERED
@@ -58,53 +74,87 @@ class TextEncoder:
         self._tokenizer.encode_special_tokens = True
         # a text that holds a special token is encoded whole, as the token counts as one there
         self._plain = Tokenizer.from_str(definition)
-        special = [re.escape(token["content"]) for token in parts.get("added_tokens") or [] if token["special"]]
-        self._special = re.compile("|".join(special)) if special else None
+        self._whole = [CUT, *(token["content"] for token in parts.get("added_tokens") or [] if token["special"])]
         self._known: dict[str, bytes] = {}
         self._before: dict[str, bytes] = {}
         self._size = 0
 
     def _learn(self, pieces: list[str]) -> None:
-        encodings = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        for piece, encoding in zip(pieces, encodings, strict=True):
+        # a word of letters needs no splitting and no offsets, which take longer than the merges
+        words = [piece for piece in pieces if self._WORD.fullmatch(piece)]
+        merge = self._tokenizer.model.tokenize
+        written = "\n".join(words).encode().decode("latin-1").translate(BYTES).split(BYTES[ord("\n")]) if words else []
+        for word, letters in zip(words, written, strict=True):
+            self._known[word] = array("I", [token.id for token in merge(letters)]).tobytes()
+        others = list(set(pieces).difference(words))
+        encodings = self._tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        for piece, encoding in zip(others, encodings, strict=True):
             self._known[piece] = array("I", encoding.ids).tobytes()
 
     def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text, null counting as empty."""
-        waiting: list[list[str] | bytes] = []
+        waiting: list[str] = []
         size = 0
         for text in texts:
-            text = text or ""
-            if self._special and self._special.search(text):
-                waiting.append(np.array(self._plain.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes())
-                size += len(text)
-                continue
-            if self._lowers:
-                # character by character, so that a capital sigma never becomes a final one
-                text = normalize("NFC", text).replace("\u03a3", "\u03c3").lower()
-            waiting.append(self._PIECE.findall(text))
-            size += len(text)
+            waiting.append(text or "")
+            size += len(waiting[-1])
             if size > CHUNK:
-                yield from self._join(waiting)
+                yield from self._encode(waiting)
                 waiting, size = [], 0
-        yield from self._join(waiting)
-
-    def _join(self, waiting: list[list[str] | bytes]) -> Iterator[bytes]:
+        yield from self._encode(waiting)
+
+    def _encode(self, texts: list[str]) -> Iterator[bytes]:
+        """Cut the texts into words, look each distinct one up once, and put the ids together again."""
+        whole = {
+            place: np.array(self._plain.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
+            for place, text in enumerate(texts)
+            if any(map(text.__contains__, self._whole))
+        }
+        if self._lowers:
+            # character by character, so that a capital sigma never becomes a final one
+            texts = [normalize("NFC", text).replace("\u03a3", "\u03c3").lower() for text in texts]
+        column = pa.array(("" if place in whole else text for place, text in enumerate(texts)), pa.large_string())
+        marked = pc.replace_substring(column, " ", CUT if self._lowers else f"{CUT} ")
+        marked = pc.replace_substring_regex(marked, self._END, rf"\1{CUT}\2")
+        if not self._lowers:
+            marked = pc.if_else(pc.match_substring_regex(column, self._RUN), column, marked)
+        words = pc.split_pattern(marked, CUT)
+        distinct = words.flatten().dictionary_encode()
+        ids = self._join(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
+        ids = pa.array(ids, pa.large_binary()).take(distinct.indices)
+        joined = pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), pa.scalar(b"", ids.type))
+        for place, text_ids in enumerate(joined):
+            yield whole[place] if place in whole else text_ids.as_py()
+
+    def _join(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, with the marks and line breaks that it may hold."""
         if self._size > self._remembered // 2:
             self._before, self._known, self._size = self._known, {}, 0
-        new = set().union(*(x for x in waiting if isinstance(x, list))).difference(self._known)
-        again = {piece: self._before[piece] for piece in new if piece in self._before}
-        self._known.update(again)
+        known, before = self._known, self._before
+        ids = list(map(known.get, words))
+        cut = {
+            place: [words[place]] if words[place] in before else self._PIECE.findall(words[place])
+            for place, found in enumerate(ids)
+            if found is None
+        }
+        new = set(chain.from_iterable(cut.values())).difference(known)
+        again = {piece: before[piece] for piece in new if piece in before}
+        known.update(again)
         unknown = list(new.difference(again))
         if unknown:
             self._learn(unknown)
-        for x in waiting:
-            yield b"".join(map(self._known.__getitem__, x)) if isinstance(x, list) else x
+        for place, pieces in cut.items():
+            ids[place] = b"".join(map(known.__getitem__, pieces))
         for piece in unknown:
             if len(piece) > LONGEST:
-                del self._known[piece]
+                del known[piece]
                 new.remove(piece)
-        self._size += OVERHEAD * len(new) + sum(map(len, new)) + sum(map(len, map(self._known.__getitem__, new)))
+        self._size += OVERHEAD * len(new) + sum(map(len, new)) + sum(map(len, map(known.__getitem__, new)))
+        if self._size > self._remembered:
+            # one call brought more than both generations may hold
+            self._known = dict(islice(known.items(), len(known) * self._remembered // self._size // 2))
+            self._size = self._remembered
+        return ids
 
 
 @lru_cache(maxsize=2)

@@ -68,6 +68,16 @@ def test_cuts_never_part_what_a_tokenizer_keeps_together(name):
         assert memoryview(ids).cast("I").tolist() == expected.ids, text
 
 
+@pytest.mark.parametrize("name", TOKENIZERS)
+def test_a_repeated_word_is_looked_up_once_for_many_texts(name, monkeypatch):
+    encoder, looked_up = TextEncoder(tokenizer_definition(name)), []
+    join = encoder._join
+    monkeypatch.setattr(encoder, "_join", lambda words: looked_up.extend(words) or join(words))
+    texts = ["and one, and two, and \u00e9t\u00e9"] * 500
+    assert len(set(encoder.encode_all(texts))) == 1
+    assert len(looked_up) == len(set(looked_up)) <= 7
+
+
 def test_packing_places_every_piece_once_without_gaps(docs):
     pieces = staged(packing.token_pieces(docs, tokenizer_definition(TOKENIZERS[0]), 64), "pieces")
     placed = packing.packed(pieces, 64)
