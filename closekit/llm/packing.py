@@ -18,6 +18,8 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,20 +43,36 @@ def token_pieces(docs: DataFrame, tokenizer: str, most: int, doc_id: str = "doc_
     fields = "piece int, start long, length long, ids binary"
     schema = extended(docs.select(F.col(doc_id).alias("doc_id")).schema, fields)
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
-    end = np.array([END_ID], ID_TYPE).tobytes()
-    step = most * ID_TYPE.itemsize
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(definition.value)
         for batch in batches:
-            rows = [
-                (key, piece, piece * most, len(ids[at : at + step]) // ID_TYPE.itemsize, ids[at : at + step])
-                for key, ids in zip(batch.doc_id, (x + end for x in encoder.encode_all(batch.text)), strict=True)
-                for piece, at in enumerate(range(0, len(ids), step))
-            ]
-            yield pd.DataFrame(rows, columns=schema.names)
-
-    return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInPandas(cut, schema)
+            first = 0
+            # the ids take more room than the texts, so they leave in parts smaller than a batch
+            for ids in encoder.encode_columns(text.as_py() for text in batch.column("text")):
+                document, *columns = _cut(ids, most)
+                keys = batch.column("doc_id").slice(first, len(ids)).take(document)
+                yield pa.RecordBatch.from_arrays([keys, *columns], schema.names)
+                first += len(ids)
+
+    return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInArrow(cut, schema)
+
+
+def _cut(ids: pa.LargeBinaryArray, most: int) -> tuple[pa.Array, ...]:
+    """End each document and cut it: per piece its document's place, piece, start, length and ids."""
+    end = np.array([END_ID], ID_TYPE).tobytes()
+    ended = pc.binary_join_element_wise(ids, pa.scalar(end, ids.type), pa.scalar(b"", ids.type))
+    # the documents lie one after the other, so cutting them only takes more offsets
+    offsets = np.frombuffer(ended.buffers()[1], "int64", len(ended) + 1, 8 * ended.offset)
+    total = np.diff(offsets) // ID_TYPE.itemsize
+    pieces = -(-total // most)
+    document = np.repeat(np.arange(len(ended)), pieces)
+    piece = np.arange(len(document)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    start = piece * most
+    begin = pa.py_buffer(np.append(offsets[document] + start * ID_TYPE.itemsize, offsets[-1]))
+    cut = pa.Array.from_buffers(pa.large_binary(), len(document), [None, begin, ended.buffers()[2]])
+    length = np.minimum(total[document] - start, most)
+    return pa.array(document), pa.array(piece, pa.int32()), pa.array(start), pa.array(length), cut.cast(pa.binary())
 
 
 def sum_of_squares(lengths: Iterable[int], capacity: int) -> Iterator[tuple[int, int]]:

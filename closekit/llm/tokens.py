@@ -13,7 +13,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain, islice
 from unicodedata import normalize
 
@@ -73,37 +73,46 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(json.dumps(parts))
         self._tokenizer.encode_special_tokens = True
         # a text that holds a special token is encoded whole, as the token counts as one there
-        self._plain = Tokenizer.from_str(definition)
+        self._definition = definition
         self._whole = [CUT, *(token["content"] for token in parts.get("added_tokens") or [] if token["special"])]
         self._known: dict[str, bytes] = {}
         self._before: dict[str, bytes] = {}
         self._size = 0
 
-    def _learn(self, pieces: list[str]) -> None:
+    @cached_property
+    def _plain(self) -> Tokenizer:
+        """Encodes texts that can't be cut; few workers ever meet one."""
+        return Tokenizer.from_str(self._definition)
+
+    def _learn(self, words: list[str], others: list[str]) -> None:
         # a word of letters needs no splitting and no offsets, which take longer than the merges
-        words = [piece for piece in pieces if self._WORD.fullmatch(piece)]
         merge = self._tokenizer.model.tokenize
         written = "\n".join(words).encode().decode("latin-1").translate(BYTES).split(BYTES[ord("\n")]) if words else []
         for word, letters in zip(words, written, strict=True):
             self._known[word] = array("I", [token.id for token in merge(letters)]).tobytes()
-        others = list(set(pieces).difference(words))
         encodings = self._tokenizer.encode_batch_fast(others, add_special_tokens=False)
         for piece, encoding in zip(others, encodings, strict=True):
             self._known[piece] = array("I", encoding.ids).tobytes()
 
     def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text, null counting as empty."""
+        for column in self.encode_columns(texts):
+            yield from (ids.as_py() for ids in column)
+
+    def encode_columns(self, texts: Iterable[str | None]) -> Iterator[pa.LargeBinaryArray]:
+        """The ids of each text in order, null counting as empty, as columns for about CHUNK characters each."""
         waiting: list[str] = []
         size = 0
         for text in texts:
             waiting.append(text or "")
             size += len(waiting[-1])
             if size > CHUNK:
-                yield from self._encode(waiting)
+                yield self._encode(waiting)
                 waiting, size = [], 0
-        yield from self._encode(waiting)
+        if waiting:
+            yield self._encode(waiting)
 
-    def _encode(self, texts: list[str]) -> Iterator[bytes]:
+    def _encode(self, texts: list[str]) -> pa.LargeBinaryArray:
         """Cut the texts into words, look each distinct one up once, and put the ids together again."""
         whole = {
             place: np.array(self._plain.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
@@ -123,33 +132,40 @@ class TextEncoder:
         ids = self._join(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
         ids = pa.array(ids, pa.large_binary()).take(distinct.indices)
         joined = pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), pa.scalar(b"", ids.type))
-        for place, text_ids in enumerate(joined):
-            yield whole[place] if place in whole else text_ids.as_py()
+        if whole:
+            joined = pa.array((whole.get(place, text_ids.as_py()) for place, text_ids in enumerate(joined)), ids.type)
+        return joined
 
     def _join(self, words: list[str]) -> list[bytes]:
         """The ids of each word, with the marks and line breaks that it may hold."""
         if self._size > self._remembered // 2:
             self._before, self._known, self._size = self._known, {}, 0
-        known, before = self._known, self._before
+        known, before, count = self._known, self._before, len(self._known)
         ids = list(map(known.get, words))
-        cut = {
-            place: [words[place]] if words[place] in before else self._PIECE.findall(words[place])
-            for place, found in enumerate(ids)
-            if found is None
-        }
-        new = set(chain.from_iterable(cut.values())).difference(known)
-        again = {piece: before[piece] for piece in new if piece in before}
+        missing = [place for place, found in enumerate(ids) if found is None]
+        letters: list[str] = []
+        cut: dict[int, list[str]] = {}
+        for place in missing:
+            word = words[place]
+            if word in before:
+                known[word] = before[word]
+            elif self._WORD.fullmatch(word):
+                letters.append(word)
+            else:
+                cut[place] = self._PIECE.findall(word)
+        pieces = set(chain.from_iterable(cut.values())).difference(known, letters)
+        again = {piece: before[piece] for piece in pieces if piece in before}
         known.update(again)
-        unknown = list(new.difference(again))
-        if unknown:
-            self._learn(unknown)
-        for place, pieces in cut.items():
-            ids[place] = b"".join(map(known.__getitem__, pieces))
-        for piece in unknown:
+        pieces.difference_update(again)
+        of_letters = set(filter(self._WORD.fullmatch, pieces))
+        self._learn([*letters, *of_letters], list(pieces - of_letters))
+        for place in missing:
+            ids[place] = b"".join(map(known.__getitem__, cut[place])) if place in cut else known[words[place]]
+        new = list(islice(known.items(), count, None))
+        for piece, _ in new:
             if len(piece) > LONGEST:
                 del known[piece]
-                new.remove(piece)
-        self._size += OVERHEAD * len(new) + sum(map(len, new)) + sum(map(len, map(known.__getitem__, new)))
+        self._size += sum(OVERHEAD + len(piece) + len(found) for piece, found in new if len(piece) <= LONGEST)
         if self._size > self._remembered:
             # one call brought more than both generations may hold
             self._known = dict(islice(known.items(), len(known) * self._remembered // self._size // 2))

@@ -78,6 +78,26 @@ def test_a_repeated_word_is_looked_up_once_for_many_texts(name, monkeypatch):
     assert len(looked_up) == len(set(looked_up)) <= 7
 
 
+def test_new_words_are_cut_no_further_and_need_one_tokenizer():
+    encoder, cut = TextEncoder(tokenizer_definition(TOKENIZERS[0])), []
+    pattern = encoder._PIECE
+    encoder._PIECE = type("Pattern", (), {"findall": lambda _, word: cut.append(word) or pattern.findall(word)})()
+    list(encoder.encode_all(["seldom seen words"]))
+    assert not cut and "_plain" not in vars(encoder)
+    list(encoder.encode_all(["seldom\nseen <|endoftext|>", "b2b"]))
+    assert list(filter(None, cut)) == ["b2b"] and "_plain" in vars(encoder)
+
+
+def test_pieces_are_the_documents_cut_after_their_end(docs):
+    whole = Tokenizer.from_str(tokenizer_definition(TOKENIZERS[0]))
+    expected = []
+    for n, text in enumerate(TEXTS * 3):
+        ids = [*whole.encode(text or "", add_special_tokens=False).ids, packing.END_ID]
+        expected += [(n, at // 64, at, len(ids[at : at + 64]), ids[at : at + 64]) for at in range(0, len(ids), 64)]
+    rows = packing.token_pieces(docs, tokenizer_definition(TOKENIZERS[0]), 64).collect()
+    assert sorted((*r[:4], memoryview(r.ids).cast("I").tolist()) for r in rows) == expected
+
+
 def test_packing_places_every_piece_once_without_gaps(docs):
     pieces = staged(packing.token_pieces(docs, tokenizer_definition(TOKENIZERS[0]), 64), "pieces")
     placed = packing.packed(pieces, 64)
